@@ -40,3 +40,22 @@ CASES = [
 def test_job_matches_sql(spark, request, which, job, sql):
     root = request.getfixturevalue(which)
     assert_same(job(spark, root), root, sql)
+
+
+from trialgraph.plans import search  # noqa: E402
+
+TEXT_CASES = [
+    (search.heart_attack_studies, search.HEART_ATTACK_STUDIES_SQL),
+    (search.placebo_daily_fields, search.PLACEBO_DAILY_FIELDS_SQL),
+    (search.search_counts, search.SEARCH_COUNTS_SQL),
+    (search.study_notes, search.STUDY_NOTES_SQL),
+    (search.cleaned_summaries, search.CLEANED_SUMMARIES_SQL),
+    (search.summary_tokens, search.SUMMARY_TOKENS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", TEXT_CASES, ids=[c[0].__name__ for c in TEXT_CASES])
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_text_job_matches_sql(spark, request, which, job, sql):
+    root = request.getfixturevalue(which)
+    assert_same(job(spark, root), root, sql)

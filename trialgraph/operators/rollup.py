@@ -113,6 +113,18 @@ def key_check_frame(df: DataFrame, key: str) -> DataFrame:
                   F.count_if(F.col(key).isNull()).alias("null_keys"))
 
 
+def unique_key_checks(frames: list[DataFrame], key: str) -> list[KeyCheck]:
+    """Key checks of several tables in one job."""
+    if not frames:
+        return []
+    parts = [key_check_frame(f, key).select(F.lit(i).alias("__i"), "*")
+             for i, f in enumerate(frames)]
+    rows = {r["__i"]: r for r in reduce(lambda a, b: a.unionByName(b), parts).collect()}
+    return [KeyCheck(int(rows[i]["rows"]), int(rows[i]["distinct_keys"]),
+                     int(rows[i]["null_keys"]), key in f.columns)
+            for i, f in enumerate(frames)]
+
+
 def unique_key_check(df: DataFrame, key: str) -> KeyCheck:
     """Whether ``key`` is a usable key: non-empty table, column present, values non-null and distinct."""
     row = key_check_frame(df, key).first()
