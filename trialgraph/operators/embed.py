@@ -1,0 +1,64 @@
+"""Document vectors from text: word vectors learned by Spark's Word2Vec and
+averaged per document.
+
+The model is trained with MLlib's distributed skip-gram (window 5, every
+word kept, 20 passes, 100 dimensions) and saved; a document's vector is
+the mean of its words' vectors, and words unseen in training are ignored,
+so inference on new text is the same projection under the frozen model.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.ml.feature import Word2Vec, Word2VecModel
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ..functions import text
+
+TOKENS_PER_PARTITION = 2_000_000
+
+
+@dataclass(frozen=True)
+class EmbedConfig:
+    size: int = 100
+    window: int = 5
+    min_count: int = 1
+    epochs: int = 20
+    seed: int = 42
+    max_sentence: int = 1000
+
+
+def prepare_tokens(df: DataFrame, text_col: str, out: str = "tokens") -> DataFrame:
+    """The one text preparation path for training and inference: clean, then tokenize."""
+    return df.withColumn(out, text.tokenize(text.clean_text(text_col)))
+
+
+def train_word_vectors(docs: DataFrame, tokens: str = "tokens",
+                       cfg: EmbedConfig = EmbedConfig()) -> Word2VecModel:
+    """Fit word vectors; the number of training partitions grows with the tokens."""
+    total = docs.agg(F.sum(F.size(tokens))).first()[0] or 0
+    parts = max(1, min(docs.sparkSession.sparkContext.defaultParallelism,
+                       -(-int(total) // TOKENS_PER_PARTITION)))
+    w2v = Word2Vec(vectorSize=cfg.size, windowSize=cfg.window, minCount=cfg.min_count,
+                   maxIter=cfg.epochs, seed=cfg.seed, numPartitions=parts,
+                   maxSentenceLength=cfg.max_sentence, inputCol=tokens, outputCol="__vec")
+    return w2v.fit(docs.select(tokens))
+
+
+def document_vectors(model: Word2VecModel, docs: DataFrame, tokens: str = "tokens",
+                     out: str = "vector") -> DataFrame:
+    """Mean word vector of each document (zeros when no word is known)."""
+    res = model.setInputCol(tokens).setOutputCol("__vec").transform(docs)
+    return res.withColumn(out, vector_to_array("__vec").cast("array<double>")).drop("__vec")
+
+
+def save_model(model: Word2VecModel, path: str) -> None:
+    model.save(path)
+
+
+def load_model(spark: SparkSession, path: str) -> Word2VecModel:
+    del spark
+    return Word2VecModel.load(path)
