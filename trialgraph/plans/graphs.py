@@ -300,3 +300,23 @@ def gnn_predictions(spark: SparkSession, root: str, layer: str = "GCN",
                          "bias": np.zeros(c)}}
     res = gnn_scores(nodes, edges, layer, params)
     return nodes_all.select(ID).join(res, ID, "left")
+
+
+def _embedding_graph(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    df = _embeddings(spark, root)
+    g = similarity_graph(df)
+    return g.vertices, graph.both_directions(g.edges.select("src", "dst"))
+
+
+def embedding_blocks(spark: SparkSession, root: str) -> DataFrame:
+    """Degree-corrected block-model communities of the embedding similarity graph."""
+    from ..operators import communities
+    v, e = _embedding_graph(spark, root)
+    return communities.fit_blocks(v, e)[0]
+
+
+def embedding_block_hierarchy(spark: SparkSession, root: str) -> DataFrame:
+    """Nested block partitions of the embedding similarity graph, level by level."""
+    from ..operators import communities
+    v, e = _embedding_graph(spark, root)
+    return communities.nested_blocks(v, e)
