@@ -1,9 +1,9 @@
 """Order-dependent operators: dense ids, seeded samples, splits, first-appearance codes.
 
 None of them uses a window over the whole table.  A global position is
-computed by range-partitioning the rows, numbering them inside each
-partition, and adding the row counts of the earlier partitions, which form
-a table of one row per partition.
+computed by cutting the key range into buckets, numbering rows inside each
+bucket, and adding the row counts of the earlier buckets, which form a
+table of one row per bucket.
 """
 
 from __future__ import annotations
@@ -13,46 +13,81 @@ from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Above this many rows a sample is cut by digest-prefix counts instead of a
 # single ordered take.
 _TAKE_LIMIT = 100_000
 _PREFIX_HEX = 4
+# Range buckets for global positions: sample size per bucket, and the
+# fewest rows worth a bucket of their own.
+_SAMPLE_PER_BUCKET = 20
+_MIN_BUCKET_ROWS = 100_000
 
 
 def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
+def _range_bounds(keyed: DataFrame, key: str, buckets: int, total: int) -> list:
+    """About ``buckets - 1`` ascending cut points of ``key``, from a bounded sample."""
+    if buckets <= 1 or total == 0:
+        return []
+    want = min(total, buckets * _SAMPLE_PER_BUCKET)
+    frac = min(1.0, want / total * 1.2)
+    sample = [r[0] for r in keyed.select(key).sample(fraction=frac, seed=17)
+              .orderBy(key).collect()]
+    if not sample:
+        return []
+    step = max(1, len(sample) // buckets)
+    return [sample[i] for i in range(step, len(sample), step)][: buckets - 1]
+
+
+def _literal(value, dtype: T.DataType) -> Column:
+    if isinstance(dtype, T.StructType):
+        return F.struct(*[_literal(value[i] if value is not None else None, f.dataType)
+                          .alias(f.name) for i, f in enumerate(dtype.fields)])
+    return F.lit(value).cast(dtype)
+
+
 def position_by(df: DataFrame, order: list[Column], out: str = "id",
                 group: list[str] | None = None) -> DataFrame:
     """Add ``out``: the 0-based position of each row in ``order`` (within ``group``).
 
-    ``order`` should be a total order (add a tie-breaker); rows tying on every
-    order column get consecutive positions in no stated order.
+    Rows get a range bucket from cut points sampled from the data (a bounded
+    sample reaches the driver), are hash-partitioned by bucket and numbered
+    by a window inside each bucket; each bucket's offset is the row count of
+    the earlier buckets of the same group, a table of one row per bucket and
+    group.  The bucket is a function of the row's key, so recomputation
+    after a lost executor gives the same positions.  ``order`` should be a
+    total order; rows tying on every order column get consecutive positions
+    in no stated order.
     """
     group = group or []
-    okeys = [f"__o{i}" for i in range(len(order))]
-    keyed = df.select("*", *[c.alias(k) for c, k in zip(order, okeys)])
-    ranged = (keyed.repartitionByRange(_partitions(df), *[F.col(g) for g in group],
-                                       *[F.col(k) for k in okeys])
-              .sortWithinPartitions(*group, *okeys)
-              .withColumn("__pid", F.spark_partition_id())
-              # Row index inside the sorted partition.
-              .withColumn("__pos", F.monotonically_increasing_id()
-                          - F.shiftleft(F.col("__pid").cast("long"), 33)))
-    counts = ranged.groupBy("__pid", *group).agg(
-        F.count(F.lit(1)).alias("__n"), F.min("__pos").alias("__first"))
-    before = Window.partitionBy(*group).orderBy("__pid").rowsBetween(
+    key = F.struct(*[F.col(g) for g in group], *order).alias("__k")
+    keyed = df.select("*", key)
+    total = keyed.count()
+    nb = max(1, min(_partitions(df), -(-total // _MIN_BUCKET_ROWS)))
+    bounds = _range_bounds(keyed, "__k", nb, total)
+    ktype = keyed.schema["__k"].dataType
+    if bounds:
+        cuts = F.array(*[_literal(b, ktype) for b in bounds])
+        bucket = F.size(F.filter(cuts, lambda b: b <= F.col("__k")))
+    else:
+        bucket = F.lit(0)
+    tagged = keyed.withColumn("__b", bucket.cast("int"))
+    counts = tagged.groupBy("__b", *group).agg(F.count(F.lit(1)).alias("__n"))
+    before = Window.partitionBy(*group).orderBy("__b").rowsBetween(
         Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        "__pid", *group,
-        (F.coalesce(F.sum("__n").over(before), F.lit(0)) - F.col("__first")).alias("__off"))
-    # One row per (partition, group) pair that occurs: bounded by the number of
-    # partitions plus the number of groups.
-    joined = ranged.join(F.broadcast(offsets), ["__pid", *group])
-    return joined.withColumn(out, F.col("__pos") + F.col("__off")).drop(
-        "__pid", "__pos", "__off", *okeys)
+    offsets = counts.select("__b", *group, F.coalesce(F.sum("__n").over(before),
+                                                      F.lit(0)).alias("__off"))
+    within = Window.partitionBy("__b", *group).orderBy("__k")
+    numbered = (tagged.repartition("__b")
+                .withColumn("__r", F.row_number().over(within)))
+    # At most (buckets + groups) rows: safe to broadcast.
+    joined = numbered.join(F.broadcast(offsets), ["__b", *group])
+    return joined.withColumn(out, (F.col("__off") + F.col("__r") - 1).cast("long")).drop(
+        "__b", "__r", "__off", "__k")
 
 
 def dense_ids(df: DataFrame, key: str, out: str = "id") -> DataFrame:
