@@ -1,10 +1,10 @@
-"""Document vectors from text: word vectors learned by Spark's Word2Vec and
-averaged per document.
+"""Text preparation for document vectors, and a lighter alternative model:
+word vectors learned by Spark's Word2Vec and averaged per document.
 
-The model is trained with MLlib's distributed skip-gram (window 5, every
-word kept, 20 passes, 100 dimensions) and saved; a document's vector is
-the mean of its words' vectors, and words unseen in training are ignored,
-so inference on new text is the same projection under the frozen model.
+The mean-pooled model is trained with MLlib's distributed skip-gram and
+saved; a document's vector is the mean of its words' vectors, and words
+unseen in training are ignored.  Paragraph vectors proper live in
+``paragraph``.
 """
 
 from __future__ import annotations
