@@ -2,7 +2,7 @@
 
 import pytest
 
-from trialgraph.plans import cleaning, profiling, sampling, tables
+from trialgraph.plans import cleaning, profiling, sampling, search, tables
 
 from .oracle import assert_same
 
@@ -42,8 +42,6 @@ def test_job_matches_sql(spark, request, which, job, sql):
     assert_same(job(spark, root), root, sql)
 
 
-from trialgraph.plans import search  # noqa: E402
-
 TEXT_CASES = [
     (search.heart_attack_studies, search.HEART_ATTACK_STUDIES_SQL),
     (search.placebo_daily_fields, search.PLACEBO_DAILY_FIELDS_SQL),
