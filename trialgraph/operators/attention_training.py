@@ -1,0 +1,336 @@
+"""Full-batch training of the two-layer graph attention classifier.
+
+One attention layer (single head, self-loops added):
+
+    z = W u,  s_j = a_src . z_j,  t_i = a_dst . z_i,
+    e_ij = LeakyReLU(s_j + t_i) over the edges into i and i itself,
+    alpha_ij = softmax over j of e_ij,  out_i = sum_j alpha_ij z_j + b.
+
+An epoch is four small Spark jobs and one gradient sum.  Node-wise algebra
+(products with the small weights, softmax, chain rule) runs per partition
+in Arrow batches.  Everything that crosses edges is a join on the sender or
+the receiver followed by a JVM-side aggregate on that same key, so the join
+and the aggregate share one shuffle and a hub vertex costs one partial row
+per partition.
+
+The softmax backward pass is split so that no group is ever materialized:
+the forward aggregate per receiver collects S = sum w, V = sum w z,
+P = sum w c z and Q = sum w c (w the shifted exponentials, c the LeakyReLU
+slope of the edge), and one aggregate per sender collects A = sum alpha g,
+B = sum alpha c g and C = sum alpha c (g . o), where g is the gradient at
+the receiver's output and o its attention-weighted sum.  From these,
+
+    dt_i = (g_i . P_i - (g_i . o_i) Q_i) / S_i,   ds_j = z_j . B_j - C_j,
+    dz_j = A_j + ds_j a_src + dt_j a_dst.
+
+Each node table of an epoch is written once to a fresh folder in the
+shared scratch space and read back: it is computed once, later steps plan
+against a plain scan, and a lost executor recomputes at most one step.  The
+folder is removed when the epoch's gradients are in.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from ..functions.vectors import scale, vector_sum
+from ..session import fresh_dir, remove_own_dir
+
+SLOPE = 0.2
+VEC = T.ArrayType(T.DoubleType())
+DBL = T.DoubleType()
+
+
+def _stack(col: pd.Series, width: int) -> np.ndarray:
+    if len(col) == 0:
+        return np.zeros((0, width))
+    return np.stack([np.zeros(width) if v is None else np.asarray(v, dtype=np.float64)
+                     for v in col])
+
+
+def _num(col: pd.Series) -> np.ndarray:
+    return col.to_numpy(dtype=np.float64, na_value=0.0)
+
+
+def attention_edges(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """(src, dst) of every edge plus one self-loop per node; given self-loops are replaced."""
+    loops = nodes.select(F.col("nid").alias("src"), F.col("nid").alias("dst"))
+    return edges.select("src", "dst").filter(F.col("src") != F.col("dst")).unionByName(loops)
+
+
+def init_params(rng: np.random.Generator, hidden: int, f: int, c: int) -> dict:
+    def glorot(o, i):
+        lim = np.sqrt(6.0 / (o + i))
+        return rng.uniform(-lim, lim, size=(o, i))
+
+    return {"w1": glorot(hidden, f), "as1": glorot(1, hidden)[0],
+            "ad1": glorot(1, hidden)[0], "b1": np.zeros(hidden),
+            "w2": glorot(c, hidden), "as2": glorot(1, c)[0], "ad2": glorot(1, c)[0],
+            "b2": np.zeros(c)}
+
+
+def _step(df: DataFrame, fn: Callable[[pd.DataFrame], dict], fields: list[T.StructField]
+          ) -> DataFrame:
+    """Append the columns ``fn`` computes from each Arrow batch."""
+    schema = T.StructType(df.schema.fields + fields)
+    names = [f.name for f in fields]
+
+    def run(it):
+        for pdf in it:
+            new = fn(pdf)
+            for k in names:
+                v = new[k]
+                pdf[k] = list(v) if isinstance(v, np.ndarray) and v.ndim == 2 else v
+            yield pdf
+
+    return df.mapInPandas(run, schema)
+
+
+def _lrelu_parts(pre):
+    positive = pre > 0
+    return (F.when(positive, pre).otherwise(pre * SLOPE),
+            F.when(positive, F.lit(1.0)).otherwise(F.lit(SLOPE)))
+
+
+def attend(edges: DataFrame, nodes: DataFrame, channels: tuple[str, ...]) -> DataFrame:
+    """Forward attention sums per receiver and channel.
+
+    Reads node columns ``z_<ch>``, ``s_<ch>``, ``t_<ch>``; returns (nid,
+    wsum_<ch>, vsum_<ch>, psum_<ch>, qsum_<ch>, shift_<ch>): S, V, P, Q and
+    the per-receiver maximum score the exponentials are shifted by.
+    """
+    send = nodes.select(F.col("nid").alias("src"),
+                        *[F.col(f"z_{ch}").alias(f"zj_{ch}") for ch in channels],
+                        *[F.col(f"s_{ch}").alias(f"sj_{ch}") for ch in channels])
+    recv = nodes.select(F.col("nid").alias("dst"),
+                        *[F.col(f"t_{ch}").alias(f"ti_{ch}") for ch in channels])
+    pairs = edges.join(send, "src").join(recv, "dst")
+    cols = [F.col("dst")]
+    for ch in channels:
+        e, c = _lrelu_parts(F.col(f"sj_{ch}") + F.col(f"ti_{ch}"))
+        cols += [F.col(f"zj_{ch}"), e.alias(f"e_{ch}"), c.alias(f"c_{ch}")]
+    scored = pairs.select(*cols)
+    shift = scored.groupBy("dst").agg(*[F.max(f"e_{ch}").alias(f"shift_{ch}")
+                                        for ch in channels])
+    weighted = scored.join(shift, "dst")
+    aggs = []
+    for ch in channels:
+        w = F.exp(F.col(f"e_{ch}") - F.col(f"shift_{ch}"))
+        wc = w * F.col(f"c_{ch}")
+        z = F.col(f"zj_{ch}")
+        aggs += [F.sum(w).alias(f"wsum_{ch}"), vector_sum(scale(z, w)).alias(f"vsum_{ch}"),
+                 vector_sum(scale(z, wc)).alias(f"psum_{ch}"), F.sum(wc).alias(f"qsum_{ch}"),
+                 F.max(f"shift_{ch}").alias(f"shift_{ch}")]
+    return weighted.groupBy(F.col("dst").alias("nid")).agg(*aggs)
+
+
+def attend_back(edges: DataFrame, nodes: DataFrame, ch: str) -> DataFrame:
+    """Backward attention sums per sender: (nid, asum_<ch>, bsum_<ch>, csum_<ch>).
+
+    Reads the sender score ``s_<ch>`` and, at the receiver, ``t``, ``shift``,
+    ``wsum``, the output gradient ``g`` and ``go`` (g dotted with the weighted sum).
+    """
+    recv = nodes.select(F.col("nid").alias("dst"), F.col(f"t_{ch}").alias("ti"),
+                        F.col(f"shift_{ch}").alias("mi"), F.col(f"wsum_{ch}").alias("Si"),
+                        F.col(f"g_{ch}").alias("gi"), F.col(f"go_{ch}").alias("goi"))
+    send = nodes.select(F.col("nid").alias("src"), F.col(f"s_{ch}").alias("sj"))
+    pairs = edges.join(recv, "dst").join(send, "src")
+    e, c = _lrelu_parts(F.col("sj") + F.col("ti"))
+    alpha = F.exp(e - F.col("mi")) / F.col("Si")
+    pairs = pairs.select("src", "gi", "goi", alpha.alias("alpha"), c.alias("c"))
+    ac = F.col("alpha") * F.col("c")
+    return pairs.groupBy(F.col("src").alias("nid")).agg(
+        vector_sum(scale(F.col("gi"), F.col("alpha"))).alias(f"asum_{ch}"),
+        vector_sum(scale(F.col("gi"), ac)).alias(f"bsum_{ch}"),
+        F.sum(ac * F.col("goi")).alias(f"csum_{ch}"))
+
+
+class _Algebra:
+    """Node-wise pieces of one epoch under fixed weights."""
+
+    def __init__(self, params: dict, f: int, c: int, hidden: int, mask_fn, n_train: int):
+        self.p, self.f, self.c, self.h = params, f, c, hidden
+        self.mask_fn, self.n_train = mask_fn, n_train
+
+    def first(self, pdf):
+        x = _stack(pdf["x"], self.f)
+        z = x @ self.p["w1"].T
+        return {"z_1": z, "s_1": z @ self.p["as1"], "t_1": z @ self.p["ad1"]}
+
+    def hidden(self, pdf):
+        pre = _stack(pdf["vsum_1"], self.h) / _num(pdf["wsum_1"])[:, None] + self.p["b1"]
+        return pre, np.maximum(pre, 0.0)
+
+    def second(self, pdf, channels):
+        pre, h = self.hidden(pdf)
+        out = {}
+        for ch in channels:
+            u = h * self.mask_fn(pdf) if ch == "t" else h
+            z = u @ self.p["w2"].T
+            out.update({f"z_{ch}": z, f"s_{ch}": z @ self.p["as2"],
+                        f"t_{ch}": z @ self.p["ad2"]})
+        return out
+
+    def output(self, pdf):
+        c = self.c
+        st = _num(pdf["wsum_t"])
+        o = _stack(pdf["vsum_t"], c) / st[:, None]
+        z = o + self.p["b2"]
+        ze = _stack(pdf["vsum_e"], c) / _num(pdf["wsum_e"])[:, None] + self.p["b2"]
+        y = pdf["label"].to_numpy(np.int64)
+        train = (pdf["split"] == "train").to_numpy()
+        val = (pdf["split"] == "validation").to_numpy()
+        m = z.max(axis=1, keepdims=True) if len(z) else np.zeros((0, 1))
+        ex = np.exp(z - m)
+        prob = ex / ex.sum(axis=1, keepdims=True)
+        lse = m[:, 0] + np.log(ex.sum(axis=1))
+        rows = np.arange(len(y))
+        picked = z[rows, y] if len(y) else np.zeros(0)
+        g = prob.copy()
+        g[rows, y] -= 1.0
+        g[~train] = 0.0
+        g /= self.n_train
+        go = (g * o).sum(axis=1)
+        dt = ((g * _stack(pdf["psum_t"], c)).sum(axis=1) - go * _num(pdf["qsum_t"])) / st
+        return {"g_t": g, "go_t": go, "dt_t": dt,
+                "loss": np.where(train, lse - picked, 0.0),
+                "hit": (train & (np.argmax(z, axis=1) == y)).astype(np.float64),
+                "vhit": (val & (np.argmax(ze, axis=1) == y)).astype(np.float64)}
+
+    def back_second(self, pdf):
+        c, p = self.c, self.p
+        z = _stack(pdf["z_t"], c)
+        ds = (z * _stack(pdf["bsum_t"], c)).sum(axis=1) - _num(pdf["csum_t"])
+        dz = (_stack(pdf["asum_t"], c) + ds[:, None] * p["as2"]
+              + _num(pdf["dt_t"])[:, None] * p["ad2"])
+        pre, _ = self.hidden(pdf)
+        g1 = (dz @ p["w2"]) * self.mask_fn(pdf) * (pre > 0)
+        s1 = _num(pdf["wsum_1"])
+        o1 = _stack(pdf["vsum_1"], self.h) / s1[:, None]
+        go1 = (g1 * o1).sum(axis=1)
+        dt1 = ((g1 * _stack(pdf["psum_1"], self.h)).sum(axis=1) - go1 * _num(pdf["qsum_1"])) / s1
+        return {"ds_t": ds, "dz_t": dz, "g_1": g1, "go_1": go1, "dt_1": dt1}
+
+    def gradients(self, pdf, acc):
+        p, h, c = self.p, self.h, self.c
+        x = _stack(pdf["x"], self.f)
+        z1 = _stack(pdf["z_1"], h)
+        ds1 = (z1 * _stack(pdf["bsum_1"], h)).sum(axis=1) - _num(pdf["csum_1"])
+        dt1 = _num(pdf["dt_1"])
+        g1 = _stack(pdf["g_1"], h)
+        dz1 = _stack(pdf["asum_1"], h) + ds1[:, None] * p["as1"] + dt1[:, None] * p["ad1"]
+        acc["w1"] += dz1.T @ x
+        acc["as1"] += ds1 @ z1
+        acc["ad1"] += dt1 @ z1
+        acc["b1"] += g1.sum(axis=0)
+        _, hid = self.hidden(pdf)
+        d = hid * self.mask_fn(pdf)
+        z2 = _stack(pdf["z_t"], c)
+        acc["w2"] += _stack(pdf["dz_t"], c).T @ d
+        acc["as2"] += _num(pdf["ds_t"]) @ z2
+        acc["ad2"] += _num(pdf["dt_t"]) @ z2
+        acc["b2"] += _stack(pdf["g_t"], c).sum(axis=0)
+
+
+def _vec(name):
+    return T.StructField(name, VEC)
+
+
+def _dbl(name):
+    return T.StructField(name, DBL)
+
+
+def _first_fields():
+    return [_vec("z_1"), _dbl("s_1"), _dbl("t_1")]
+
+
+def _second_fields(channels):
+    out = []
+    for ch in channels:
+        out += [_vec(f"z_{ch}"), _dbl(f"s_{ch}"), _dbl(f"t_{ch}")]
+    return out
+
+
+def _hidden_layer(ready: DataFrame, edges: DataFrame, alg: _Algebra) -> DataFrame:
+    n1 = _step(ready, alg.first, _first_fields())
+    return n1.join(attend(edges, n1, ("1",)), "nid")
+
+
+def epoch_gradients(ready: DataFrame, edges: DataFrame, params: dict, hidden: int,
+                    mask_fn, f: int, c: int, n_train: int):
+    """One forward and backward pass: (gradients, summed train loss, train hits, val hits).
+
+    ``ready`` has (nid, x, label, split); ``edges`` includes self-loops.
+    """
+    alg = _Algebra({k: v.copy() for k, v in params.items()}, f, c, hidden, mask_fn, n_train)
+    spark = ready.sparkSession
+    folder = fresh_dir(spark, "attention-epoch")
+    steps = iter(range(3))
+
+    def keep(df: DataFrame) -> DataFrame:
+        # Each node table feeds the next edge pass and the join back; written
+        # once, it is computed once and later steps plan against a plain scan.
+        path = f"{folder}/step-{next(steps)}"
+        df.write.parquet(path)
+        return spark.read.parquet(path)
+
+    n2 = keep(_step(_hidden_layer(ready, edges, alg),
+                    lambda pdf: alg.second(pdf, ("t", "e")), _second_fields(("t", "e"))))
+    n3 = keep(_step(n2.join(attend(edges, n2, ("t", "e")), "nid"), alg.output,
+                    [_vec("g_t"), _dbl("go_t"), _dbl("dt_t"), _dbl("loss"), _dbl("hit"),
+                     _dbl("vhit")]))
+    spent = [f"{k}_e" for k in ("z", "s", "t", "wsum", "vsum", "psum", "qsum", "shift")]
+    n3_back = n3.join(attend_back(edges, n3, "t"), "nid").drop(*spent, "vsum_t", "psum_t",
+                                                                "qsum_t")
+    n4 = keep(_step(n3_back, alg.back_second,
+                    [_dbl("ds_t"), _vec("dz_t"), _vec("g_1"), _dbl("go_1"),
+                     _dbl("dt_1")]))
+    n5 = n4.join(attend_back(edges, n4, "1"), "nid")
+    names = list(params)
+    shapes = {k: v.shape for k, v in params.items()}
+
+    def grads(it):
+        acc = {k: np.zeros(shapes[k]) for k in names}
+        loss = hits = vhits = 0.0
+        for pdf in it:
+            if len(pdf) == 0:
+                continue
+            alg.gradients(pdf, acc)
+            loss += float(_num(pdf["loss"]).sum())
+            hits += float(_num(pdf["hit"]).sum())
+            vhits += float(_num(pdf["vhit"]).sum())
+        flat = np.concatenate([acc[k].ravel() for k in names])
+        yield pd.DataFrame({"g": [flat.tolist()], "loss": [loss], "hits": [hits],
+                            "vhits": [vhits]})
+
+    schema = T.StructType([_vec("g"), _dbl("loss"), _dbl("hits"), _dbl("vhits")])
+    total = (n5.mapInPandas(grads, schema)
+             .agg(vector_sum("g").alias("g"), F.sum("loss").alias("loss"),
+                  F.sum("hits").alias("hits"), F.sum("vhits").alias("vhits")).first())
+    remove_own_dir(spark, folder)
+    flat = np.asarray(total["g"], dtype=np.float64)
+    sizes = [int(np.prod(shapes[k])) for k in names]
+    parts = np.split(flat, np.cumsum(sizes)[:-1])
+    return ({k: g.reshape(shapes[k]) for k, g in zip(names, parts)}, float(total["loss"]),
+            float(total["hits"]), float(total["vhits"]))
+
+
+def predict(ready: DataFrame, edges: DataFrame, params: dict, hidden: int) -> DataFrame:
+    """Eval-mode logits (no dropout): (nid, label, split, logits)."""
+    c = len(params["b2"])
+    f = params["w1"].shape[1]
+    alg = _Algebra({k: np.asarray(v, dtype=np.float64) for k, v in params.items()}, f, c,
+                   hidden, None, 1)
+    n2 = _step(_hidden_layer(ready, edges, alg), lambda pdf: alg.second(pdf, ("e",)),
+               _second_fields(("e",)))
+    out = n2.select("nid", "label", "split").join(attend(edges, n2, ("e",)), "nid")
+    b2 = [F.lit(float(v)) for v in params["b2"]]
+    return out.select("nid", "label", "split",
+                      F.zip_with(F.transform("vsum_e", lambda v: v / F.col("wsum_e")),
+                                 F.array(*b2), lambda a, b: a + b).alias("logits"))

@@ -25,6 +25,8 @@ def build_session(app: str = "trialgraph", master: str | None = None,
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        # Iterative jobs checkpoint every step; files of unreachable steps are removed.
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     if master and master.startswith("local"):
         builder = builder.config("spark.driver.memory", "12g")
@@ -79,3 +81,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def remove_own_dir(spark: SparkSession, path: str) -> None:
+    """Delete a folder this process made under the scratch space (see ``fresh_dir``).
+
+    Paths outside the scratch space are refused, so nothing given by a
+    caller or found in the data is ever removed.
+    """
+    base = scratch_dir(spark)
+    if not path.startswith(base + "/"):
+        raise ValueError(f"{path!r} is not under the scratch folder {base!r}")
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.delete(hpath, True)
