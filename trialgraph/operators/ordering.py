@@ -162,8 +162,9 @@ def factorize_columns(df: DataFrame, columns: list[str], order: list[str],
 
     Nulls first become ``missing`` (so they share a code with a real
     ``missing`` value); values compare exactly.  The row order is ``order``.
-    Codes are computed on the distinct (column, value) pairs and joined back,
-    so each join's small side is the number of distinct values of one column.
+    Codes are computed on the distinct (column, value) pairs, kept in memory,
+    and joined back, so each join's small side is the number of distinct
+    values of one column and the data is aggregated once.
     """
     if not columns:
         return df
@@ -172,9 +173,11 @@ def factorize_columns(df: DataFrame, columns: list[str], order: list[str],
         F.struct(F.lit(c).alias("column"),
                  F.coalesce(F.col(c).cast("string"), F.lit(missing)).alias("value"))
         for c in columns])).alias("__cell")).select("__ord", "__cell.*")
-    firsts = cells.groupBy("column", "value").agg(F.min("__ord").alias("__first"))
+    # One row per distinct (column, value): small, and read by the position
+    # count, its sample and every join below, so it is aggregated once.
+    firsts = cells.groupBy("column", "value").agg(F.min("__ord").alias("__first")).persist()
     codes = position_by(firsts, [F.col("__first"), F.col("value")], out="code",
-                        group=["column"]).select("column", "value", "code")
+                        group=["column"]).select("column", "value", "code").persist()
     out = df
     for c in columns:
         vals = codes.filter(F.col("column") == c).select(
