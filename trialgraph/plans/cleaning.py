@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import prune
-from ..operators.ordering import floor_fraction, sample_rows
-from ..sources.catalog import read_table
+from ..operators.ordering import floor_fraction, limit_rows, sample_rows
+from ..session import fresh_dir
+from ..sources.catalog import append_table, read_table, replace_table
 
 KEY = "nct_id"
 
@@ -29,6 +30,22 @@ def clean_studies(spark: SparkSession, root: str) -> DataFrame:
     return load_clean(read_table(spark, root, "studies"), KEY)
 
 
+def first_studies(spark: SparkSession, root: str, n: int = 1000) -> DataFrame:
+    """The first ``n`` study rows the scan yields, in no stated order: a quick look."""
+    return limit_rows(read_table(spark, root, "studies"), n)
+
+
+def replaced_studies(spark: SparkSession, root: str) -> DataFrame:
+    """A stored copy of the study table replaced by its pruned version, read back.
+
+    The raw table is stored first; replacing it swaps both the schema (sparse
+    columns gone) and the rows (sparse rows gone).
+    """
+    path = f"{fresh_dir(spark, 'studies-table')}/studies"
+    append_table(read_table(spark, root, "studies"), path)
+    return replace_table(clean_studies(spark, root), path)
+
+
 def sparse_calculated_columns(spark: SparkSession, root: str,
                               fraction: float = 0.8) -> DataFrame:
     """Per calculated-values column: present cells and whether it is kept."""
