@@ -12,6 +12,8 @@ texts: for frequent shingles such neighbouring pairs are the keys.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +28,10 @@ SHINGLE = 5
 SLICE_BYTES = 1 << 20
 #: A shingle held by more texts than this is frequent.
 FREQUENT = 32
+#: Bits that sum up a set: every shingle flips one.  Two sets differ in at least as many
+#: shingles as bits, which rules most pairs out without a look at the sets.
+MARKS = 1024
+PACKED = [f"m{i}" for i in range(MARKS // 64)]
 
 
 def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
@@ -75,7 +81,13 @@ def _probes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for b in batches:
         sets = list(shingle_sets(b.column(1)))
-        yield pa.RecordBatch.from_arrays([b.column(0), _lists(sets)], names=["node", "shingles"])
+        marks = np.zeros((len(sets), MARKS), np.uint8)
+        for row, own in zip(marks, sets):
+            row[:] = np.bincount((own % np.uint64(MARKS)).astype(np.int64), minlength=MARKS) & 1
+        packed = np.packbits(marks, axis=1).view(np.int64)
+        yield pa.RecordBatch.from_arrays(
+            [b.column(0), _lists(sets), *map(pa.array, np.ascontiguousarray(packed.T))],
+            names=["node", "shingles", *PACKED])
 
 
 def _shared(rows: DataFrame, key: str) -> DataFrame:
@@ -88,23 +100,27 @@ def _shared(rows: DataFrame, key: str) -> DataFrame:
 
 
 def _index(sets: DataFrame) -> DataFrame:
-    """Index keys of every set: ``key``, ``node``, ``n`` and the number of its own shingles."""
+    """Index keys of every set: ``key``, ``node``, ``n`` and how common its shingles are."""
     tokens = sets.select("node", F.explode("shingles").alias("token"))
     ranked = _shared(tokens, "token").groupBy("node").agg(
         F.array_sort(F.collect_set(F.struct("held", "token"))).alias("shared"))
     rows = ranked.join(sets.select("node", F.size("shingles").alias("n")), "node").withColumn(
-        "own", F.col("n") - F.size("shared"))
+        "own", F.col("n") - F.size("shared")).withColumn("common", F.aggregate(
+            "shared", F.lit(0.0), lambda a, s: a + s.held) / F.col("n"))
     spare = F.expr("n - (4 * n + 4) div 5")
     # Shingles that no other text holds come first in the order, so the prefixes start there.
     near = F.slice("shared", 1, F.greatest(spare + 1 - F.col("own"), F.lit(0)))
     far = F.slice("shared", 1, F.greatest(spare + F.expr("n div 4") + 2 - F.col("own"), F.lit(0)))
-    often = F.filter("far", lambda s: s.held > FREQUENT)
+    # The first shingle two linked texts share lies in the near prefix of both, so a text with
+    # rare shingles alone in there needs no pairs.
+    often = F.when(F.exists("near", lambda s: s.held > FREQUENT),
+                   F.filter("far", lambda s: s.held > FREQUENT)).otherwise(F.slice("far", 1, 0))
     cut = rows.withColumns({"near": near, "far": far}).withColumn("often", often)
     single = F.transform(F.filter("near", lambda s: (s.held <= FREQUENT) | (F.col("n") == 1)),
                          lambda s: s.token)
     pairs = F.filter(F.transform("often", lambda s, i: F.when(
         i > 0, F.xxhash64(F.get("often", i - 1).token, s.token))), lambda k: k.isNotNull())
-    return cut.select("node", "n", "own", F.explode(F.array_distinct(F.concat(single, pairs)))
+    return cut.select("node", "n", "common", F.explode(F.array_distinct(F.concat(single, pairs)))
                       .alias("key"))
 
 
@@ -144,11 +160,11 @@ def near_duplicates(texts: DataFrame, key: str = "doc_id", text: str = "text") -
     chosen = rows.join(maybe.withColumnRenamed("node", "__n"), (F.col("node") == F.col("__n"))
                        & F.col("doc_id").eqNullSafe(F.col("first")), "left_semi")
     sets = stored(chosen.select("node", "text").mapInArrow(
-        _sets, "node long, shingles array<long>").dropDuplicates(["node"]), "shingles")
+        _sets, "node long, shingles array<long>, " + ", ".join(f"{m} long" for m in PACKED)).dropDuplicates(["node"]), "shingles")
     index = stored(_index(sets), "index")
 
     # First, each holder of a key is compared with the one most like the others.
-    pivot = index.groupBy("key").agg(F.min(F.struct("own", "node", "n")).alias("p"))
+    pivot = index.groupBy("key").agg(F.max(F.struct("common", "node", "n")).alias("p"))
     stars = (index.join(pivot, "key").where((F.col("node") != F.col("p.node"))
                                            & _comparable("n", "p.n"))
              .select(F.col("node").alias("a"), F.col("p.node").alias("b")))
@@ -159,11 +175,14 @@ def near_duplicates(texts: DataFrame, key: str = "doc_id", text: str = "text") -
         "key", "node", "n", F.coalesce("root", "node").alias("root"))
     mixed_keys = placed.groupBy("key").agg(F.min("root").alias("r1"), F.max("root").alias("r2")
                                            ).where("r1 <> r2").select("key")
-    left = stored(placed.join(mixed_keys, "key"), "unsettled")
+    left = stored(placed.join(mixed_keys, "key").join(sets.drop("shingles"), "node"), "unsettled")
     other = left.select("key", F.col("node").alias("b"), F.col("n").alias("m"),
-                        F.col("root").alias("s"))
-    pairs = left.join(other, "key").where((F.col("node") < F.col("b")) & (F.col("root") != F.col("s"))
-                                          & _comparable("n", "m")).select(F.col("node").alias("a"), "b")
+                        F.col("root").alias("s"), *[F.col(m).alias(f"o{m}") for m in PACKED])
+    differ = reduce(add, [F.bit_count(F.col(m).bitwiseXOR(F.col(f"o{m}"))) for m in PACKED])
+    # Linked sets differ in a ninth of their joint size at most.
+    near = (left.node < other.b) & (left.root != other.s) & (9 * differ <= left.n + other.m)
+    pairs = left.join(other, (left.key == other.key) & near & _comparable("n", "m")).select(
+        F.col("node").alias("a"), "b")
     more = stored(_linked(pairs, sets), "near-links")
     if not more.isEmpty():
         groups = connected(links.unionByName(more))
