@@ -28,10 +28,11 @@ def connected(links: DataFrame) -> DataFrame:
     roots = stored(both.groupBy(F.col("a").alias("node")).agg(
         F.least(F.col("node"), F.min("b")).alias("root")), "roots")
     while True:
-        near = both.join(roots, both.b == roots.node).groupBy(F.col("a").alias("n")).agg(
-            F.min("root").alias("near"))
-        lower = roots.join(near, F.col("node") == F.col("n")).select(
-            "node", F.col("root").alias("old"), F.least("root", "near").alias("up"))
+        # A node's own label travels with its neighbours', so one aggregate compares them all.
+        told = both.join(roots, both.b == roots.node).select(
+            F.col("a").alias("node"), "root", F.lit(None).cast("long").alias("old"))
+        lower = told.unionByName(roots.withColumn("old", F.col("root"))).groupBy("node").agg(
+            F.min("root").alias("up"), F.max("old").alias("old"))
         above = roots.select(F.col("node").alias("m"), F.col("root").alias("top"))
         new = stored(lower.join(above, F.col("up") == F.col("m")).select(
             "node", "old", F.least("up", "top").alias("root")), "roots")
