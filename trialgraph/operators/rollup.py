@@ -39,7 +39,7 @@ def without_nan(c: str, dt: T.DataType) -> Column:
 
 def restrict_to_keys(child: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """Child rows whose key occurs in ``keys`` (a semi join; repeats stay)."""
-    return child.join(keys.select(key), key, "left_semi")
+    return child.join(keys.select(key), key, "left_semi").select(*child.columns)
 
 
 def distinct_keys(df: DataFrame, key: str) -> DataFrame:

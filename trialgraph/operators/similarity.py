@@ -51,7 +51,7 @@ def _pairs(blocked: DataFrame, nblocks: int) -> DataFrame:
 def _split(pdf: pd.DataFrame):
     lt = pdf[pdf["is_left"]]
     rt = pdf[~pdf["is_left"]]
-    same = len(rt) == 0 or int(pdf["pa"].iloc[0]) == int(pdf["pb"].iloc[0])
+    same = int(pdf["pa"].iloc[0]) == int(pdf["pb"].iloc[0])
     if same:
         rt = lt
     def mat(part):

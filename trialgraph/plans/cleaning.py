@@ -48,8 +48,14 @@ def replaced_studies(spark: SparkSession, root: str) -> DataFrame:
 
 def sparse_calculated_columns(spark: SparkSession, root: str,
                               fraction: float = 0.8) -> DataFrame:
-    """Per calculated-values column: present cells and whether it is kept."""
+    """Per calculated-values column: present cells and whether it is kept.
+
+    The table restricted to the kept columns is stored as ``dense-columns-*``
+    in the scratch folder.
+    """
     df = read_table(spark, root, "calculated_values")
+    append_table(calculated_dense_columns(spark, root, fraction),
+                 fresh_dir(spark, "dense-columns"))
     return prune.sparse_column_report(spark, df, fraction)[0]
 
 
@@ -88,7 +94,12 @@ DENSE_CALCULATED_ROWS_SQL = (
 
 
 def blank_titles_to_null(spark: SparkSession, root: str) -> DataFrame:
-    """Study titles with a lone-space title turned into null."""
+    """Study titles with a lone-space title turned into null.
+
+    The calculated values without NaN are stored as ``without-nan-*`` in the
+    scratch folder.
+    """
+    append_table(calculated_without_nan(spark, root), fresh_dir(spark, "without-nan"))
     df = read_table(spark, root, "studies")
     return df.select(KEY, prune.blank_to_null("brief_title"),
                      prune.blank_to_null("official_title"))
