@@ -29,6 +29,8 @@ SLICE_BYTES = 8 << 20
 CALL_BYTES = 1 << 18
 #: Distinct word pieces remembered by a worker before it starts anew.
 REMEMBERED = 400_000
+#: Distinct chunks remembered likewise.
+REMEMBERED_CHUNKS = 600_000
 #: The first character past the Latin blocks; texts with such go through the library whole.
 FIRST_OTHER = "\u0250"
 #: The letter that stands for each byte in byte-level vocabularies: printable Latin-1
@@ -55,6 +57,7 @@ class ChunkEncoder:
         self.library.no_truncation()
         self.library.no_padding()
         self.pieces: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {}
         self.pattern = self._pieces()
         self.model = self.library.model
         self.check()
@@ -92,13 +95,17 @@ class ChunkEncoder:
         return found
 
     def _learn(self, chunks: list[str]) -> list[bytes]:
-        """The ids of chunks not met before."""
+        """The ids of distinct chunks, most of them remembered from earlier texts."""
         if len(self.pieces) > REMEMBERED:
             self.pieces.clear()
-        out: list[bytes | None] = [None] * len(chunks)
+        if len(self.known) > REMEMBERED_CHUNKS:
+            self.known.clear()
+        out: list[bytes | None] = list(map(self.known.get, chunks))
+        new = [k for k, ids in enumerate(out) if ids is None]
         rest = []
         get = self.pieces.get
-        for k, chunk in enumerate(chunks):
+        for k in new:
+            chunk = chunks[k]
             if self.pattern is None or (chunk and (max(chunk) >= FIRST_OTHER or "<|" in chunk)):
                 rest.append(k)
             else:
@@ -114,6 +121,7 @@ class ChunkEncoder:
                     [chunks[k] for k in rest[i:j]], add_special_tokens=False)):
                 out[k] = np.array(e.ids, np.uint32).tobytes()
             i = j
+        self.known.update((chunks[k], out[k]) for k in new)
         return out
 
     def encode(self, column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
