@@ -100,7 +100,10 @@ def hilbert_shards(rows: DataFrame, columns: list[str], shards: int = SHARDS,
     total = rows.count()
     if total == 0:
         return rows.withColumns({"shard": F.lit(0), "slot": F.lit(0).cast("long")})
-    placed = rows.withColumn("__curve", hilbert_index(_cells(rows, columns, bits), bits))
+    # The curve looks at each cell many times, so cells are columns of their own first.
+    cells = {f"__cell{i}": c for i, c in enumerate(_cells(rows, columns, bits))}
+    placed = rows.withColumns(cells).withColumn(
+        "__curve", hilbert_index([F.col(c) for c in cells], bits)).drop(*cells)
     placed = position_by(placed, [F.col("__curve"), F.col(tie)], out="__at")
     shard = F.expr(f"(__at * {shards}) div {total}")
     first = F.expr(f"(({total} * __shard) + {shards - 1}) div {shards}")
