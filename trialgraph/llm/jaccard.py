@@ -190,7 +190,9 @@ def near_duplicates(texts: DataFrame, key: str = "doc_id", text: str = "text") -
     named = known.join(groups, "node", "left").select(
         "doc_id", F.col("n").alias("n_shingles"),
         F.when(F.col("n") > 0, F.coalesce("root", "node")).alias("root"))
-    smallest = named.where("root IS NOT NULL").groupBy("root").agg(F.min("doc_id").alias("least"))
+    # Stored, so that the join below reads it from a shuffle of its own and can split a huge group.
+    smallest = stored(named.where("root IS NOT NULL").groupBy("root").agg(
+        F.min("doc_id").alias("least")), "smallest-ids")
     return named.join(smallest, "root", "left").select(
         "doc_id", "n_shingles",
         F.when(F.col("root").isNull(), F.col("doc_id")).otherwise(F.col("least"))
