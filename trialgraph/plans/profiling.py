@@ -41,7 +41,7 @@ REGISTRY_SCHEMAS = {
 }
 
 _NUMERIC_TYPES = {"bigint", "int", "double", "boolean", "timestamp_ntz", "timestamp"}
-_NUMBER_RE2 = r"^\s*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?)?\s*$"
+_NUMBER_RE2 = r"^ *([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?)? *\z"
 
 
 def _column_sql(table: str, source: str, pos: int, col: str, typ: str,
@@ -95,7 +95,7 @@ def _profile(spark: SparkSession, root: str, tables: list[str]) -> DataFrame:
 
 def studies_empty_columns(spark: SparkSession, root: str) -> DataFrame:
     """Which studies columns are over 90% null or NaN."""
-    return _profile(spark, root, ["studies"]).select("column", "nulls", "rows", "empty")
+    return profile.empty_columns(read_table(spark, root, "studies"))
 
 
 STUDIES_EMPTY_COLUMNS_SQL = (

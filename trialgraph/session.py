@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -65,24 +64,30 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{base}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def is_local_path(path: str) -> bool:
-    return path.startswith("/") or path.startswith("file:")
-
-
 def local_path(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
 
 
+def _file_system(spark: SparkSession, path: str):
+    """The path's Hadoop file system (the cluster's default one, if it names none), and the path."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a folder or file exists, through Hadoop's file system API."""
-    if is_local_path(path):
-        return os.path.exists(local_path(path))
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    """Whether a folder or file exists, on whichever file system Spark uses for it."""
+    fs, hpath = _file_system(spark, path)
     return bool(fs.exists(hpath))
 
 
+def publish_dir(spark: SparkSession, made: str, target: str) -> None:
+    """Give a finished folder its final name; ``target`` must not exist yet."""
+    fs, hpath = _file_system(spark, made)
+    final = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)
+    if fs.exists(final) or not fs.rename(hpath, final):
+        raise FileExistsError(f"cannot move {made!r} to {target!r}")
+
+
 def remove_own_dir(spark: SparkSession, path: str) -> None:
     """Delete a folder this process made under the scratch space (see ``fresh_dir``).
 
@@ -92,7 +97,5 @@ def remove_own_dir(spark: SparkSession, path: str) -> None:
     base = scratch_dir(spark)
     if not path.startswith(base + "/"):
         raise ValueError(f"{path!r} is not under the scratch folder {base!r}")
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _file_system(spark, path)
     fs.delete(hpath, True)
