@@ -89,13 +89,20 @@ def anchors(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
 
 
 def _prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct prefixes of every text, and how often each occurs there."""
     for b in batches:
         raw, offsets = text_bytes(b.column(1))
         doc = np.asarray(b.column(0))
         for i, j in slices(offsets, SLICE_BYTES):
             text, *_, gram = anchors(raw[offsets[i]:offsets[j]], offsets[i:j + 1] - offsets[i])
-            yield pa.RecordBatch.from_arrays([pa.array(gram), pa.array(doc[i + text])],
-                                             names=["gram", "doc"])
+            order = np.lexsort((gram, text))
+            gram, text = gram[order], text[order]
+            new = np.ones(gram.size, bool)
+            new[1:] = (gram[1:] != gram[:-1]) | (text[1:] != text[:-1])
+            new = np.flatnonzero(new)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(gram[new]), pa.array(doc[i + text[new]]),
+                 pa.array(np.diff(np.append(new, gram.size)))], names=["gram", "doc", "n"])
 
 
 def _keys(raw: np.ndarray, at: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
@@ -393,10 +400,10 @@ def remove_repeats(texts: DataFrame, key: str = "doc_id", text: str = "text",
     rows = texts.select(doc.alias("doc"), F.xxhash64(text).alias("node"),
                         F.coalesce(text, F.lit("")).alias("text"),
                         *[F.col(c).alias(f"__{c}") for c in carry])
-    found = rows.select("doc", "text").mapInArrow(_prefixes, "gram long, doc long").repartition(
-        "gram")
+    found = rows.select("doc", "text").mapInArrow(
+        _prefixes, "gram long, doc long, n long").repartition("gram")
     # One exchange serves the count and the join; the smallest document only keeps it the same.
-    held = found.groupBy("gram").agg(F.count(F.lit(1)).alias("held"), F.min("doc").alias("__d")
+    held = found.groupBy("gram").agg(F.sum("n").alias("held"), F.min("doc").alias("__d")
                                      ).where("held > 1 AND __d IS NOT NULL").select("gram", "held")
     listed = stored(found.join(held.hint("shuffle_hash"), "gram").groupBy("doc").agg(
         F.collect_set(F.struct("gram", "held")).alias("grams")), "prefixes")
