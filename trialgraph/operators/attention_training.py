@@ -278,7 +278,7 @@ def epoch_gradients(ready: DataFrame, edges: DataFrame, params: dict, hidden: in
         # once, it is computed once and later steps plan against a plain scan.
         path = f"{folder}/step-{next(steps)}"
         df.write.parquet(path)
-        return spark.read.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
 
     n2 = keep(_step(_hidden_layer(ready, edges, alg),
                     lambda pdf: alg.second(pdf, ("t", "e")), _second_fields(("t", "e"))))
