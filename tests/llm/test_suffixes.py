@@ -68,6 +68,20 @@ def test_tables(spark):
     assert found(suffixes.remove_repeats(docs)) == want
 
 
+@pytest.mark.parametrize("tasks", [1, 4])
+def test_equal_rows_do_not_remove_each_other(spark, tasks):
+    own, same, later = prose(5, 50), prose(6, 50), prose(7, 50)
+    rows = [(None, own)] * 2 + [(3, same)] * 4 + [(3, later + same)] + [(4, later)] * 2
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(tasks)
+    got = [(r.doc_id, r.n_bytes, r.n_removed) for r in suffixes.remove_repeats(docs).collect()]
+    assert got.count((None, len(own), 0)) == 2
+    assert got.count((4, len(later), len(later))) == 2
+    # Two texts under one id: the stretch they share stays in one of them, in all its rows.
+    short, long = len(same), len(later + same)
+    assert (got.count((3, short, 0)), got.count((3, long, short))) == (4, 1) or (
+        got.count((3, short, short)), got.count((3, long, 0))) == (4, 1)
+
+
 def test_merge_keeps_order_and_common_prefixes():
     r = random.Random(1)
     runs = []

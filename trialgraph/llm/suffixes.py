@@ -120,13 +120,24 @@ def _keys(raw: np.ndarray, at: np.ndarray, first: np.ndarray, last: np.ndarray)
     return out
 
 
+def _placed(group: np.ndarray, doc: np.ndarray, node: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Order of strings by group, the earliest first; a place that equal rows share counts once."""
+    order = np.lexsort((start, node, doc, group))
+    new = np.zeros(order.size, bool)
+    new[:1] = True
+    for v in (group, doc, node, start):
+        new[1:] |= v[order[1:]] != v[order[:-1]]
+    return order[new]
+
+
 def _run(keys: np.ndarray, part: np.ndarray, doc: np.ndarray, node: np.ndarray,
          start: np.ndarray, end: np.ndarray, settled: int) -> Iterator[tuple]:
     """Sort one run and front-code it by part; later copies inside the run are settled here."""
     order = np.argsort(keys.reshape(-1).view(f"S{KEY}"), kind="stable")
     k = keys[order]
     group = np.cumsum(np.concatenate([[0], (k[1:] != k[:-1]).any(axis=1)]))
-    order = order[np.lexsort((start[order], node[order], doc[order], group))]
+    first = _placed(group, doc[order], node[order], start[order])
+    order, group = order[first], group[first]
     later = np.concatenate([[False], group[1:] == group[:-1]])
     copies = order[later]
     if copies.size:
@@ -289,13 +300,13 @@ def _repeats(table: pa.Table, parts: int) -> pa.Table:
         doc, node, start, end = doc[order], node[order], start[order], end[order]
         equal = common == KEY
         equal[0] = False
-        group = np.cumsum(~equal)
-        # Members of a group of equal strings, the earliest first.
-        order = np.lexsort((start, node, doc, group))
+        group, common = np.cumsum(~equal), common[~equal]
+        order = _placed(group, doc, node, start)
         doc, node, start, end, keys = doc[order], node[order], start[order], end[order], keys[order]
+        equal = np.concatenate([[False], np.diff(group[order]) == 0])
         found = [tuple(v[equal] for v in (doc, node, start, end))]
         if part < parts:
-            family = np.cumsum(~(common[~equal] >= PREFIX))
+            family = np.cumsum(~(common >= PREFIX))
             many = np.bincount(family)[family] > 1
             one = [v[~equal][many] for v in (doc, node, start)]
             found.append(_window_repeats(keys[~equal][many], family[many], *one))
