@@ -35,6 +35,16 @@ def test_counts_are_the_librarys(spark, expected):
         tokens.with_token_counts(documents(spark, TEXTS), WORDS, out="source")
 
 
+def test_every_latin_character_gives_the_librarys_ids():
+    # Alone, between letters, between signs and between words.
+    texts = [t.replace("_", chr(c)) for c in range(0x250) for t in ("_", "a_b", "(_)", "Ab _ c__1")]
+    own = tokens.ChunkEncoder(WORDS)
+    got = [(n, ids.tolist()) for n, ids in own.ids(pa.array(texts))]
+    want = [e.ids for e in own.library.encode_batch(texts, add_special_tokens=False)]
+    assert np.concatenate([n for n, _ in got]).tolist() == [len(w) for w in want]
+    assert sum((ids for _, ids in got), []) == sum(want, [])
+
+
 def test_files_read_back(spark, expected):
     folder = fresh_dir(spark, "token-files-test")
     files = token_files.write_token_files(documents(spark, TEXTS).repartition(3), folder, WORDS, 2

@@ -5,16 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import fresh_dir
+from ..session import fresh_dir, remove_own_dir
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """Write a table to the shared scratch folder and read it back: later steps start there."""
-    folder = fresh_dir(df.sparkSession, label)
+def written(df: DataFrame, folder: str) -> DataFrame:
+    """Write a table to a new folder and read it back."""
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write a table to the shared scratch folder and read it back: later steps start there."""
+    return written(df, fresh_dir(df.sparkSession, label))
+
+
 def connected(links: DataFrame) -> DataFrame:
     """The smallest node that each linked node can reach: columns ``node`` and ``root``.
 
@@ -23,10 +27,12 @@ def connected(links: DataFrame) -> DataFrame:
     chains shrink by half; minima combine before the shuffle, so a node with
     many links costs no task more than its share.
     """
-    both = stored(links.select("a", "b").union(links.select("b", "a")).where("a <> b")
-                  .distinct(), "links")
-    roots = stored(both.groupBy(F.col("a").alias("node")).agg(
-        F.least(F.col("node"), F.min("b")).alias("root")), "roots")
+    spark = links.sparkSession
+    base, place = fresh_dir(spark, "links"), fresh_dir(spark, "roots")
+    both = written(links.select("a", "b").union(links.select("b", "a")).where("a <> b")
+                   .distinct(), base)
+    roots = written(both.groupBy(F.col("a").alias("node")).agg(
+        F.least(F.col("node"), F.min("b")).alias("root")), place)
     while True:
         # A node's own label travels with its neighbours', so one aggregate compares them all.
         told = both.join(roots, both.b == roots.node).select(
@@ -34,8 +40,11 @@ def connected(links: DataFrame) -> DataFrame:
         lower = told.unionByName(roots.withColumn("old", F.col("root"))).groupBy("node").agg(
             F.min("root").alias("up"), F.max("old").alias("old"))
         above = roots.select(F.col("node").alias("m"), F.col("root").alias("top"))
-        new = stored(lower.join(above, F.col("up") == F.col("m")).select(
-            "node", "old", F.least("up", "top").alias("root")), "roots")
+        last, place = place, fresh_dir(spark, "roots")
+        new = written(lower.join(above, F.col("up") == F.col("m")).select(
+            "node", "old", F.least("up", "top").alias("root")), place)
+        remove_own_dir(spark, last)
         roots = new.select("node", "root")
         if new.where("old <> root").isEmpty():
+            remove_own_dir(spark, base)
             return roots

@@ -20,9 +20,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import fresh_dir, remove_own_dir
 from ..sources.catalog import read_table
 from .buffers import GOLDEN, MIX_A, NOT_SPACE, mixed, slices, text_bytes, words
-from .components import connected, stored
+from .components import connected, stored, written
 
 SHINGLE = 5
 SLICE_BYTES = 1 << 20
@@ -150,8 +151,10 @@ def near_duplicates(texts: DataFrame, key: str = "doc_id", text: str = "text") -
     """
     rows = texts.select(F.col(key).cast("long").alias("doc_id"), F.xxhash64(text).alias("node"),
                         F.col(text).alias("text"))
-    known = stored(rows.mapInArrow(
-        _probes, "doc_id long, node long, n long, need long, probes array<long>"), "probes")
+    spark = texts.sparkSession
+    probed, indexed, waiting = (fresh_dir(spark, x) for x in ("probes", "index", "unsettled"))
+    known = written(rows.mapInArrow(
+        _probes, "doc_id long, node long, n long, need long, probes array<long>"), probed)
     # Texts that share enough of their probes with others; copies count once.
     probes = known.select("node", F.explode("probes").alias("probe"))
     need = known.groupBy("node").agg(F.sum("need").alias("need"), F.min("doc_id").alias("first"))
@@ -161,7 +164,10 @@ def near_duplicates(texts: DataFrame, key: str = "doc_id", text: str = "text") -
                        & F.col("doc_id").eqNullSafe(F.col("first")), "left_semi")
     sets = stored(chosen.select("node", "text").mapInArrow(
         _sets, "node long, shingles array<long>, " + ", ".join(f"{m} long" for m in PACKED)).dropDuplicates(["node"]), "shingles")
-    index = stored(_index(sets), "index")
+    # The probes have done their work: only ids and sizes are needed from here on.
+    known = stored(known.select("doc_id", "node", "n"), "sizes")
+    remove_own_dir(spark, probed)
+    index = written(_index(sets), indexed)
 
     # First, each holder of a key is compared with the one most like the others.
     pivot = index.groupBy("key").agg(F.max(F.struct("common", "node", "n")).alias("p"))
@@ -175,7 +181,8 @@ def near_duplicates(texts: DataFrame, key: str = "doc_id", text: str = "text") -
         "key", "node", "n", F.coalesce("root", "node").alias("root"))
     mixed_keys = placed.groupBy("key").agg(F.min("root").alias("r1"), F.max("root").alias("r2")
                                            ).where("r1 <> r2").select("key")
-    left = stored(placed.join(mixed_keys, "key").join(sets.drop("shingles"), "node"), "unsettled")
+    left = written(placed.join(mixed_keys, "key").join(sets.drop("shingles"), "node"), waiting)
+    remove_own_dir(spark, indexed)
     other = left.select("key", F.col("node").alias("b"), F.col("n").alias("m"),
                         F.col("root").alias("s"), *[F.col(m).alias(f"o{m}") for m in PACKED])
     differ = reduce(add, [F.bit_count(F.col(m).bitwiseXOR(F.col(f"o{m}"))) for m in PACKED])
@@ -184,6 +191,7 @@ def near_duplicates(texts: DataFrame, key: str = "doc_id", text: str = "text") -
     pairs = left.join(other, (left.key == other.key) & near & _comparable("n", "m")).select(
         F.col("node").alias("a"), "b")
     more = stored(_linked(pairs, sets), "near-links")
+    remove_own_dir(spark, waiting)
     if not more.isEmpty():
         groups = connected(links.unionByName(more))
 

@@ -106,7 +106,9 @@ class ChunkEncoder:
         get = self.pieces.get
         for k in new:
             chunk = chunks[k]
-            if self.pattern is None or (chunk and (max(chunk) >= FIRST_OTHER or "<|" in chunk)):
+            # Control characters and unusual blanks are left to the library's own patterns.
+            if (self.pattern is None or not chunk.isprintable()
+                    or (chunk and (max(chunk) >= FIRST_OTHER or "<|" in chunk))):
                 rest.append(k)
             else:
                 out[k] = b"".join([get(p) or self._piece(p)
