@@ -93,8 +93,9 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _shared(rows: DataFrame, key: str) -> DataFrame:
     """Rows whose key is held by at least two nodes, with the number of holders."""
-    # One exchange by key serves both the count and the join.
-    dealt = rows.repartition(key)
+    # One exchange by key serves both the count and the join.  Later joins on the node would
+    # filter one side alone and part the two, so the filter stands here.
+    dealt = rows.where(F.col("node").isNotNull() & F.col(key).isNotNull()).repartition(key)
     held = dealt.groupBy(key).agg(F.count(F.lit(1)).alias("held"), F.min("node").alias("__a"),
                                   F.max("node").alias("__b")).where("__a <> __b")
     return dealt.join(held.select(key, "held").hint("shuffle_hash"), key)
