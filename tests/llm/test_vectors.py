@@ -1,9 +1,12 @@
 """Groups and codes of embeddings against plain comparisons of all vectors."""
 
+import hashlib
+from collections import defaultdict
+
 import numpy as np
 import pytest
 
-from trialgraph.llm import flat_graph, near_vectors
+from trialgraph.llm import flat_graph, near_vectors, vector_codes
 
 SCHEMA = "vec_id long, embedding array<float>, label int, node long"
 
@@ -77,3 +80,58 @@ def test_graph_search_meets_close_vectors(n):
     found = set(zip(r.tolist(), c.tolist()))
     assert found <= true and len(found) == len(r)
     assert len(found) >= 0.97 * len(true)
+
+
+def _plain_codes(rows, parts, entries, rounds=2):
+    """Codes by comparing every part with every pattern, in Python integers."""
+    kept = [(r[0], [int(np.floor(256 * float(x))) for x in r[1]], r[2]) for r in rows
+            if r[1] and all(x is not None and np.isfinite(x) for x in r[1])]
+    width = len(kept[0][1]) // parts
+    cut = [[v[p * width:(p + 1) * width] for p in range(parts)] for _, v, _ in kept]
+    order = sorted(range(len(kept)), key=lambda i: (kept[i][0], kept[i][1]))[:entries]
+    books = [[cut[i][p] for i in order] for p in range(parts)]
+
+    def best(p, x):
+        return min((sum((a - b) ** 2 for a, b in zip(x, e)), k) for k, e in enumerate(books[p]))
+
+    for _ in range(rounds):
+        groups = defaultdict(list)
+        for c in cut:
+            for p, x in enumerate(c):
+                groups[p, best(p, x)[1]].append(x)
+        for (p, k), xs in groups.items():
+            books[p][k] = [sum(col) // len(xs) for col in zip(*xs)]
+    found = [[best(p, x) for p, x in enumerate(c)] for c in cut]
+    by_label = defaultdict(int)
+    for (_, _, label), f in zip(kept, found):
+        by_label[label] += sum(d for d, _ in f)
+    digest = hashlib.sha256(",".join(str(x) for b in books for e in b for x in e).encode()).hexdigest()
+    return sorted((i, "".join(f"{k:02x}" for _, k in f), sum(d for d, _ in f), by_label[label], digest)
+                  for (i, _, label), f in zip(kept, found))
+
+
+@pytest.mark.parametrize("parts,entries", [(4, 16), (16, 64), (2, 5)])
+def test_codes_equal_plain_comparison(spark, parts, entries):
+    rows = _rows(300, 15)
+    rows += [(2000, None, 1, 7), (2001, [float("inf")] * 16, 1, 7), (2002, [None] * 16, 1, 7),
+             (0, rows[5][1], None, 7), (2003, [0.0] * 16, None, 7), (2003, [0.0] * 16, None, 7),
+             (2004, [-3.001] * 16, 2, 7)]
+    frame = spark.createDataFrame(rows, SCHEMA)
+    got = vector_codes.vector_codes(frame, parts=parts, entries=entries).collect()
+    assert sorted(tuple(r) for r in got) == _plain_codes(rows, parts, entries)
+
+
+def test_codes_of_odd_tables(spark):
+    assert vector_codes.vector_codes(spark.createDataFrame([], SCHEMA)).count() == 0
+    same = spark.createDataFrame([(i, [1.0] * 16, None, 1) for i in range(600)], SCHEMA)
+    assert {(r.code, r.error) for r in vector_codes.vector_codes(same).collect()} == {("00" * 16, 0)}
+    with pytest.raises(ValueError):
+        vector_codes.vector_codes(spark.createDataFrame([(1, [1.0] * 15, 1, 1)], SCHEMA))
+
+
+def test_curve_visits_every_cell_in_steps_of_one():
+    for n, bits in ((2, 3), (3, 2), (4, 2)):
+        cells = np.stack(np.meshgrid(*[np.arange(1 << bits)] * n, indexing="ij"), -1).reshape(-1, n)
+        at = vector_codes.curve_index(cells, bits)
+        assert sorted(at.tolist()) == list(range(len(cells)))
+        assert (np.abs(np.diff(cells[np.argsort(at)], axis=0)).sum(axis=1) == 1).all()
