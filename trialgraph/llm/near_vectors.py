@@ -10,7 +10,8 @@ others audits the result; where too much was missed, the search is repeated
 with more overlap.
 
 A shard that grows too large for a task, as one group of similar vectors can,
-is dealt into parts, and each part is searched by all of the shard.
+is dealt into parts, and every two parts meet in a task.  Tasks return counts and
+one link a node, not all pairs.
 """
 
 from __future__ import annotations
@@ -93,20 +94,22 @@ def fit_centres(units: np.ndarray, count: int) -> np.ndarray:
 
 
 def _members(nodes: DataFrame, centres: np.ndarray, overlap: int, kind: str) -> DataFrame:
-    """Every node in its ``overlap`` nearest shards: ``shard``, ``node`` and ``vector``."""
+    """Every node in its ``overlap`` nearest shards, which ``shards`` lists in order."""
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             if not b.num_rows:
                 continue
-            score = _units(b.column(1), kind) @ centres.T
-            near = np.argpartition(-score, overlap - 1, axis=1)[:, :overlap].ravel()
+            score = _units(b.column(2), kind) @ centres.T
+            near = np.sort(np.argpartition(-score, overlap - 1, axis=1)[:, :overlap], axis=1)
             row = pa.array(np.repeat(np.arange(b.num_rows), overlap))
+            every = pa.array(near.astype(np.int32).tolist(), pa.list_(pa.int32()))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(near.astype(np.int32)), b.column(0).take(row), b.column(1).take(row)],
-                names=["shard", "node", "vector"])
+                [pa.array(near.ravel().astype(np.int32)), every.take(row),
+                 *(c.take(row) for c in b.columns)],
+                names=["shard", "shards", "node", "copies", "vector"])
 
-    return nodes.select("node", "vector").mapInArrow(
-        deal, "shard int, node long, vector binary")
+    return nodes.select("node", "copies", "vector").mapInArrow(
+        deal, "shard int, shards array<int>, node long, copies long, vector binary")
 
 
 def _neighbours(members: DataFrame, kind: str) -> DataFrame:
@@ -139,59 +142,94 @@ def _local(ids: np.ndarray, near: pa.ChunkedArray) -> np.ndarray:
     return out
 
 
+def _met(part: pa.Table, units: np.ndarray, held: np.ndarray, asks: np.ndarray, least: float,
+         breadth: int) -> np.ndarray:
+    """Row pairs that the rows ``asks`` meet on a walk through the rows ``held``."""
+    if not (held.size and asks.size):
+        return np.zeros((2, 0), np.int64)
+    single = units[held].astype(np.float32)
+    lists = _local(part["node"].to_numpy()[held], part["near"].take(pa.array(held)))
+    r, v = range_search(single, lists, medoids(single), units[asks].astype(np.float32),
+                        least - MARGIN, breadth)
+    return np.stack([asks[r], held[v]])
+
+
+def _lowest(pairs: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """For every row, the smallest id that these pairs lead to."""
+    low = ids.copy()
+    while True:
+        new = low.copy()
+        np.minimum.at(new, pairs[0], low[pairs[1]])
+        np.minimum.at(new, pairs[1], low[pairs[0]])
+        if (new == low).all():
+            return low
+        low = new
+
+
 def _links(members: DataFrame, lists: DataFrame, kind: str, least: float, breadth: int
            ) -> DataFrame:
-    """Pairs of nodes that a search within any shard meets, confirmed in double precision."""
-    # A part is searched by its own nodes (both), and meets the nodes of other parts (ask).
-    own, parts = F.col("part"), F.sequence(F.lit(0), F.col("parts") - 1)
-    roles = F.concat(
-        F.transform(parts, lambda i: F.struct(own.alias("held"), i.alias("by"), F.when(
-            i == own, "both").otherwise("hold").alias("role"))),
-        F.transform(F.filter(parts, lambda i: i != own), lambda i: F.struct(
-            i.alias("held"), own.alias("by"), F.lit("ask").alias("role"))))
+    """What searches within the shards find, confirmed in double precision.
+
+    One row for each node with links in a task: ``node``, ``others`` (copies of
+    the nodes linked there) and ``low`` (the smallest node these links lead to).
+    A pair that shares several shards counts in the first of them alone.
+    """
+    # Every two parts of a shard meet in one task.
+    meets = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda i: F.struct(
+        F.least("part", i).alias("one"), F.greatest("part", i).alias("two")))
     rows = members.join(lists, "node").select(
-        "shard", "node", "vector", "near", F.inline(roles))
+        "shard", "shards", "node", "copies", "vector", "near", "part", F.inline(meets))
 
     def search(part: pa.Table) -> pa.Table:
         part = part.combine_chunks()
-        role = np.array(part["role"].to_pylist())
         ids, units = part["node"].to_numpy(), _units(part["vector"], kind)
-        held, asks = np.flatnonzero(role != "ask"), np.flatnonzero(role != "hold")
-        a = b = np.zeros(0, np.int64)
-        if held.size and asks.size:
-            single = units.astype(np.float32)
-            r, v = range_search(single[held], _local(ids[held], part["near"].take(pa.array(held))),
-                                medoids(single[held]), single[asks], least - MARGIN, breadth)
-            pairs = np.unique(np.sort(np.stack([asks[r], held[v]]), axis=0), axis=1)
-            pairs = pairs[:, ids[pairs[0]] != ids[pairs[1]]]
-            sure = np.concatenate([np.zeros(0, bool), *(
-                np.einsum("ij,ij->i", units[p[0]], units[p[1]]) >= least
-                for p in np.array_split(pairs, 1 + pairs.shape[1] // 100_000, axis=1))])
-            a, b = ids[pairs[:, sure]]
-        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
-
-    return rows.groupBy("shard", "held", "by").applyInArrow(search, "a long, b long").distinct()
-
-
-def _recall(nodes: DataFrame, links: DataFrame, kind: str, least: float) -> float:
+        shards = np.array(part["shards"].to_pylist())
+        side = part["part"].to_numpy()
+        one, two = (np.flatnonzero(side == part[c][0].as_py()) for c in ("one", "two"))
+        pairs = _met(part, units, one, two, least, breadth)
+        if part["one"][0] != part["two"][0]:
+            pairs = np.hstack([pairs, _met(part, units, two, one, least, breadth)])
+        pairs = np.unique(np.sort(pairs[:, pairs[0] != pairs[1]], axis=0), axis=1)
+        sure = [np.zeros(0, bool)]
+        for a, b in np.array_split(pairs, 1 + pairs.shape[1] // 100_000, axis=1):
+            shared = np.where((shards[a][:, :, None] == shards[b][:, None, :]).any(axis=2),
+                              shards[a], np.iinfo(np.int32).max).min(axis=1)
+            sure.append((shared == part["shard"][0].as_py())
+                        & (np.einsum("ij,ij->i", units[a], units[b]) >= least))
+        pairs = pairs[:, np.concatenate(sure)]
+        others, copies = np.zeros(len(ids), np.int64), part["copies"].to_numpy()
+        np.add.at(others, pairs[0], copies[pairs[1]])
+        np.add.at(others, pairs[1], copies[pairs[0]])
+        linked = others > 0
+        return pa.table({"node": ids[linked], "others": others[linked],
+                         "low": _lowest(pairs, ids)[linked]})
+
+    return rows.groupBy("shard", "one", "two").applyInArrow(
+        search, "node long, others long, low long")
+
+
+def _recall(nodes: DataFrame, counts: DataFrame, kind: str, least: float) -> float:
     """The share of links found, over a sample of nodes compared with all others."""
     some = nodes.orderBy(F.xxhash64("vector"), "node").select("node", "vector").limit(AUDITED).toArrow()
     ids, units = some["node"].to_numpy(), _units(some["vector"].combine_chunks(), kind)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        true = np.zeros(len(ids), np.int64)
         for b in batches:
             if b.num_rows:
-                other = b.column(0).to_numpy()
-                i, j = np.nonzero(units @ _units(b.column(1), kind).T >= least)
-                x, y = ids[i], other[j]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.minimum(x, y)[x != y]), pa.array(np.maximum(x, y)[x != y])],
-                    names=["a", "b"])
+                near = units @ _units(b.column(2), kind).T >= least
+                near &= ids[:, None] != b.column(0).to_numpy()[None, :]
+                true += near @ b.column(1).to_numpy()
+        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(true)], names=["node", "true"])
+
+    true = nodes.select("node", "copies", "vector").mapInArrow(
+        compare, "node long, true long").groupBy("node").agg(F.sum("true").alias("true"))
+    row = true.join(counts, "node", "left").agg(F.sum("others"), F.sum("true")).first()
+    return (row[0] or 0) / row[1] if row[1] else 1.0
+
 
-    true = nodes.select("node", "vector").mapInArrow(compare, "a long, b long").distinct()
-    known = links.withColumn("known", F.lit(1))
-    row = true.join(known, ["a", "b"], "left").agg(F.count("known"), F.count(F.lit(1))).first()
-    return row[0] / row[1] if row[1] else 1.0
+def _counts(links: DataFrame) -> DataFrame:
+    return links.groupBy("node").agg(F.sum("others").alias("others"))
 
 
 def near_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embedding",
@@ -216,7 +254,7 @@ def near_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embeddi
     wanted = min(MOST_CENTRES, max(1, -(-total // SHARD)))
     centres = fit_centres(_units(sample["vector"].combine_chunks(), kind), wanted) if total else None
     recall, overlap, breadth = 1.0, min(2, wanted), BREADTH
-    links = spark.createDataFrame([], "a long, b long")
+    links = spark.createDataFrame([], "node long, others long, low long")
     while total:
         folder = fresh_dir(spark, "vector-shards")
         dealt = written(_members(nodes, centres, overlap, kind), folder)
@@ -228,19 +266,16 @@ def near_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embeddi
         links = stored(_links(members, _neighbours(members, kind), kind, least, breadth),
                        "vector-links")
         remove_own_dir(spark, folder)
-        recall = _recall(nodes, links, kind, least)
+        recall = _recall(nodes, _counts(links), kind, least)
         if recall >= GOAL or overlap == wanted:
             break
         overlap, breadth = min(2 * overlap, wanted), 2 * breadth
 
-    copies = nodes.select(F.col("node").alias("b"), "copies")
-    both = links.union(links.select("b", "a"))
-    counts = both.join(copies, "b").groupBy(F.col("a").alias("node")).agg(
-        F.sum("copies").alias("others"))
+    pairs = links.select(F.col("node").alias("a"), F.col("low").alias("b"))
     placed = nodes.select("node", "first", "copies", F.md5("vector").alias("digest")).join(
-        connected(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
+        connected(pairs), "node", "left").withColumn("root", F.coalesce("root", "node"))
     least_ids = placed.groupBy("root").agg(F.min("first").alias("component_id"))
-    known = stored(placed.join(least_ids, "root").join(counts, "node", "left").select(
+    known = stored(placed.join(least_ids, "root").join(_counts(links), "node", "left").select(
         "digest", "component_id", (F.coalesce("others", F.lit(0)) + F.col("copies") - 1)
         .alias("n_links")), "vector-groups")
     found = packed.select("id", F.md5("vector").alias("digest")).join(known, "digest", "left")
