@@ -1,5 +1,6 @@
 """Language shares on held-out made-up languages, and texts without a language."""
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from trialgraph.llm import language
@@ -42,3 +43,15 @@ def test_odd_texts(spark):
     assert language.predict_languages(documents(spark, []), model).count() == 0
     untaught = language.fit_languages(documents(spark, [None, "a"], [None, None]))
     assert {r.lang_pred for r in language.predict_languages(odd, untaught).collect()} == {"und"}
+
+
+def test_a_text_is_scored_alone():
+    draw = np.random.default_rng(4)
+    model = language.LanguageModel(["a", "b", "c"], draw.normal(size=(1 << 16, 3)).astype(np.float32))
+    texts = [b"st", b"abc", b"x", b"", b"stone", b"st", b"x", b"abcdefgh" * 40]
+    for order in (texts, texts[::-1]):
+        raw = np.frombuffer(b"".join(order), np.uint8)
+        shares = language.language_shares(raw, np.cumsum([0, *map(len, order)]), model)
+        for text, share in zip(order, shares):
+            alone = language.language_shares(np.frombuffer(text, np.uint8), np.array([0, len(text)]), model)
+            assert np.allclose(share, alone[0])

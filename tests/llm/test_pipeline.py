@@ -4,6 +4,8 @@ import os
 
 import corpus_pipeline
 
+from pyspark.sql import functions as F
+
 from .rows import SCHEMA, documents, prose
 
 
@@ -36,3 +38,27 @@ def test_odd_and_empty_tables(spark):
     docs = documents(spark, [])
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, root).count() == 0
+
+
+def test_more_columns_missing_and_repeated_ids(spark, tmp_path):
+    item = prose(50, 14)
+    ids = [0, 1, 1, None, None, None, 5, 5]
+    texts = [prose(1, 80), prose(2, 80), prose(3, 50) + " " + item, prose(1, 80) + " more",
+             prose(4, 80), prose(4, 80) + " more", prose(6, 80), prose(7, 80)]
+    names = ["url", "score", "languages", "lang_pred", "node", "spans", "root", "__hash_", "n_hit"]
+    docs = spark.createDataFrame([(k, t, "en", "s", len(t)) for k, t in zip(ids, texts)], SCHEMA)
+    docs = docs.withColumns({c: F.concat(F.lit(c), "text") for c in names})
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(
+        str(tmp_path / "benchmark.parquet"))
+    kept = spark.read.parquet(str(tmp_path / "documents.parquet"))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, kept, str(tmp_path))
+        assert kept.columns == docs.columns
+    rows = kept.collect()
+    # The copy without an id goes, one of two copies without ids stays, and of the two texts
+    # with id 1 only the one with the benchmark's passage goes.
+    assert sorted(str(r.doc_id) for r in rows) == ["0", "1", "5", "5", "None"]
+    assert {texts[1], texts[6], texts[7]} <= {r.text for r in rows}
+    assert all(r.url.startswith("url") and r.score.startswith("score") for r in rows)
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 5

@@ -144,11 +144,13 @@ def _comparable(n: str, m: str) -> Column:
 def near_duplicates(texts: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Groups of texts linked by a Jaccard similarity of 0.8 or more, directly or in steps.
 
-    Returns ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id
-    of the group, one row for each row of the table.  Equal texts are one
-    node of the search.  Null texts and texts without a word are alone, also
-    among themselves.  Rows may repeat an id or lack one: a missing id is
-    never the smallest, unless all of a group lack one.
+    Returns ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id of the
+    group), ``text_hash`` and ``group_hash`` (the hash of one text of the group,
+    null without words), one row for each row of the table.  Equal texts are
+    one node of the search.  Null texts and texts without a word are alone,
+    also among themselves.  Rows may repeat an id or lack one: a missing id is
+    never the smallest, unless all of a group lack one.  An empty table gives
+    no rows; other columns are ignored.
     """
     rows = texts.select(F.col(key).cast("long").alias("doc_id"), F.xxhash64(text).alias("node"),
                         F.col(text).alias("text"))
@@ -197,7 +199,7 @@ def near_duplicates(texts: DataFrame, key: str = "doc_id", text: str = "text") -
         groups = connected(links.unionByName(more))
 
     named = known.join(groups, "node", "left").select(
-        "doc_id", F.col("n").alias("n_shingles"),
+        "doc_id", "node", F.col("n").alias("n_shingles"),
         F.when(F.col("n") > 0, F.coalesce("root", "node")).alias("root"))
     # Stored, so that the join below reads it from a shuffle of its own and can split a huge group.
     smallest = stored(named.where("root IS NOT NULL").groupBy("root").agg(
@@ -205,9 +207,10 @@ def near_duplicates(texts: DataFrame, key: str = "doc_id", text: str = "text") -
     return named.join(smallest, "root", "left").select(
         "doc_id", "n_shingles",
         F.when(F.col("root").isNull(), F.col("doc_id")).otherwise(F.col("least"))
-        .alias("component_id"))
+        .alias("component_id"), F.col("node").alias("text_hash"), F.col("root").alias("group_hash"))
 
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:
     """The near-duplicate group of every document."""
-    return near_duplicates(read_table(spark, root, "documents"))
+    return near_duplicates(read_table(spark, root, "documents")).select(
+        "doc_id", "n_shingles", "component_id")

@@ -37,12 +37,14 @@ class LanguageModel:
     table: np.ndarray
 
 
-def _grams(raw: np.ndarray) -> np.ndarray:
-    """The class of the 4-byte n-gram at every position (the last three lie partly outside)."""
+def _grams(raw: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The class of the 4-byte n-gram at every position; past its end a text has zeros."""
     low = np.zeros(raw.size + 3, np.uint32)
     low[:raw.size] = LOWER[raw]
     n = raw.size
     gram = low[:n] | (low[1:n + 1] << 8) | (low[2:n + 2] << 16) | (low[3:n + 3] << 24)
+    for k in (1, 2, 3):
+        gram[offsets[1:][np.diff(offsets) >= k] - k] &= np.uint32((1 << 8 * k) - 1)
     return ((gram * np.uint32(0x9E3779B1)) >> np.uint32(16)).astype(np.int64)
 
 
@@ -71,7 +73,7 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
             raw, offsets = text_bytes(b.column(0))
             label = np.array([at[x] for x in b.column(1).to_pylist()], np.int64)
             for i, j in slices(offsets, SLICE_BYTES):
-                here = _grams(raw[offsets[i]:offsets[j]])
+                here = _grams(raw[offsets[i]:offsets[j]], offsets[i:j + 1] - offsets[i])
                 owner = np.repeat(label[i:j], np.diff(offsets[i:j + 1]))
                 total += np.bincount(owner * CLASSES + here, minlength=total.size)
         seen = np.flatnonzero(total)
@@ -114,7 +116,7 @@ def language_shares(raw: np.ndarray, offsets: np.ndarray, model: LanguageModel)
     first = np.cumsum(pieces) - pieces
     doc = np.repeat(np.arange(texts.size), pieces)
     starts = offsets[texts][doc] + (np.arange(doc.size) - first[doc]) * SEGMENT_BYTES
-    scores = np.add.reduceat(model.table[_grams(raw)], starts, axis=0).astype(np.float64)
+    scores = np.add.reduceat(model.table[_grams(raw, offsets)], starts, axis=0).astype(np.float64)
     weight = np.diff(np.append(starts, raw.size)).astype(np.float64)
     active = np.ones((texts.size, len(model.languages)))
     share, fit = _mixtures(scores, doc, first, weight, active)
