@@ -320,3 +320,27 @@ def embedding_block_hierarchy(spark: SparkSession, root: str) -> DataFrame:
     from ..operators import communities
     v, e = _embedding_graph(spark, root)
     return communities.nested_blocks(v, e)
+
+
+#: For each head, the weight of a vertex's own entries and of its neighbour's.
+HEADS = ((-0.2, 0.3), (0.1, -0.1))
+
+
+def embedding_attention(spark: SparkSession, root: str, width: int = 64) -> DataFrame:
+    """Attention of every embedding to its similarity neighbours, each head seeing half its entries.
+
+    Embeddings that are not ``width`` finite numbers are left out.
+    """
+    x = vectors.as_doubles(VEC)
+    whole = _embeddings(spark, root).where((F.size(x) == width) & F.forall(
+        x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf"))))
+    half = width // len(HEADS)
+    sums = [F.aggregate(F.slice(x, 1 + k * half, half), F.lit(0.0), lambda a, v: a + v)
+            for k in range(len(HEADS))]
+    nodes = whole.select(F.col(ID).cast("long").alias(ID),
+                         F.array(*[s * p for s, (p, _) in zip(sums, HEADS)]).alias("own"),
+                         F.array(*[s * q for s, (_, q) in zip(sums, HEADS)]).alias("other"))
+    folder = fresh_dir(spark, "similarity-edges")
+    similarity.similarity_edges(whole, EDGE_THRESHOLD, ID, VEC).write.parquet(folder)
+    edges = graph.both_directions(spark.read.parquet(folder))
+    return layers.attention_weights(nodes, edges, ID)
