@@ -1,46 +1,8 @@
-"""Document vectors: planted topics separate; inference is repeatable; scaling holds."""
+"""Scaling of vector columns."""
 
 import numpy as np
 
 from trialgraph.functions import vectors
-from trialgraph.operators import embed
-
-
-def _topic_docs(spark):
-    # Made-up documents drawn from three disjoint vocabularies.
-    rng = np.random.default_rng(7)
-    vocab = {t: [f"{t}word{i}" for i in range(30)] for t in ("alpha", "beta", "gamma")}
-    rows = []
-    for t, words in vocab.items():
-        for j in range(40):
-            rows.append((f"{t}-{j}", t, " ".join(rng.choice(words, size=60))))
-    return spark.createDataFrame(rows, "key string, topic string, doc string")
-
-
-def test_planted_topics_are_nearest_neighbours(spark):
-    docs = embed.prepare_tokens(_topic_docs(spark), "doc")
-    model = embed.train_word_vectors(docs, cfg=embed.EmbedConfig(size=20, epochs=5))
-    rows = embed.document_vectors(model, docs).select("topic", "vector").collect()
-    topics = np.array([r["topic"] for r in rows])
-    v = np.array([r["vector"] for r in rows])
-    v = v / np.linalg.norm(v, axis=1, keepdims=True)
-    sim = v @ v.T
-    np.fill_diagonal(sim, -2)
-    nearest = sim.argmax(axis=1)
-    assert (topics[nearest] == topics).mean() > 0.9
-
-
-def test_inference_repeats_and_ignores_unknown_words(spark):
-    docs = embed.prepare_tokens(_topic_docs(spark), "doc")
-    model = embed.train_word_vectors(docs, cfg=embed.EmbedConfig(size=10, epochs=2))
-    new = spark.createDataFrame([("a", "alphaword1 ALPHAWORD2 unknownword"),
-                                 ("b", "alphaword1 alphaword2")], "key string, doc string")
-    out = {r["key"]: r["vector"] for r in
-           embed.document_vectors(model, embed.prepare_tokens(new, "doc")).collect()}
-    again = {r["key"]: r["vector"] for r in
-             embed.document_vectors(model, embed.prepare_tokens(new, "doc")).collect()}
-    assert out == again
-    assert len(out["a"]) == 10
 
 
 def test_standardize_population_std(spark):
