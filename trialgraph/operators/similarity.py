@@ -143,3 +143,43 @@ def top_k_similar(vectors: DataFrame, k: int, threshold: float, id_col: str = "v
     w = Window.partitionBy("vec_id").orderBy(F.abs(F.col("cosine")).desc(), F.col("other_id"))
     ranked = cands.withColumn("rank", F.row_number().over(w))
     return ranked.filter(F.col("rank") <= k).select("vec_id", "rank", "other_id", "cosine")
+
+
+def nearest_stored(new: DataFrame, stored: DataFrame, k: int, new_id: str, stored_id: str,
+                   vec_col: str = "vector", block_size: int = 2048) -> DataFrame:
+    """(new_id, rank, stored_id, cosine): the ``k`` rows of ``stored`` most similar to each new row.
+
+    Ranked by signed cosine to 12 places, ties by smaller ``stored_id``; zero vectors
+    score 0.  Ids are text and must be unique, and the two columns named differently.  Both
+    tables are cut into blocks, every pair of blocks keeps the best ``k`` of each new row, and
+    the last ranking reads those.
+    """
+    def blocked(df: DataFrame, id_col: str) -> tuple[DataFrame, int]:
+        rows = df.where(F.col(vec_col).isNotNull()).select(
+            F.col(id_col).cast("string").alias(id_col), unit(as_doubles(vec_col)).alias("v"))
+        blocks = max(1, math.ceil(rows.count() / block_size))
+        return rows.withColumn("own", F.pmod(F.xxhash64(id_col), F.lit(blocks))), blocks
+
+    left, lefts = blocked(new, new_id)
+    right, rights = blocked(stored, stored_id)
+    left = left.select(new_id, "v", F.col("own").alias("a"),
+                       F.explode(F.sequence(F.lit(0), F.lit(rights - 1))).alias("b"))
+    right = right.select(stored_id, "v", F.explode(F.sequence(F.lit(0), F.lit(lefts - 1))).alias("a"),
+                         F.col("own").cast("int").alias("b"))
+    left = left.withColumn("a", F.col("a").cast("int"))
+
+    def best(ours: pd.DataFrame, theirs: pd.DataFrame) -> pd.DataFrame:
+        if not len(ours) or not len(theirs):
+            return pd.DataFrame({new_id: [], stored_id: [], "cosine": []}, dtype=object)
+        theirs = theirs.sort_values(stored_id)
+        scores = np.round(np.clip(np.stack(ours["v"]) @ np.stack(theirs["v"]).T, -1, 1), 12)
+        top = np.argsort(-scores, axis=1, kind="stable")[:, :k]
+        return pd.DataFrame({new_id: np.repeat(ours[new_id].to_numpy(), top.shape[1]),
+                             stored_id: theirs[stored_id].to_numpy()[top.ravel()],
+                             "cosine": np.take_along_axis(scores, top, axis=1).ravel()})
+
+    found = left.groupBy("a", "b").cogroup(right.groupBy("a", "b")).applyInPandas(
+        best, f"`{new_id}` string, `{stored_id}` string, cosine double")
+    order = Window.partitionBy(new_id).orderBy(F.desc("cosine"), stored_id)
+    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
+        new_id, "rank", stored_id, "cosine")
