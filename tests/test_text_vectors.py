@@ -1,11 +1,29 @@
-"""Scaling of vector columns."""
+"""Standardized text vectors: one for every row, each dimension scaled."""
 
 import numpy as np
 
 from trialgraph.functions import vectors
+from trialgraph.plans import text_vectors
+from trialgraph.session import fresh_dir
 
 
 def test_standardize_population_std(spark):
     df = spark.createDataFrame([(1, [1.0, 5.0]), (2, [3.0, 5.0])], "id int, v array<double>")
     got = {r["id"]: r["v"] for r in vectors.standardize(df, "v").collect()}
     assert np.allclose(got[1], [-1.0, 0.0]) and np.allclose(got[2], [1.0, 0.0])
+
+
+def test_every_row_has_one_scaled_vector(spark):
+    # Made-up studies: a repeated row, one key with two texts, a missing key and a missing text.
+    rows = [("a", "fever in children"), ("a", "fever in children"), ("b", "heart failure"),
+            ("b", "fever and heart pain"), (None, "children with pain"), ("c", None)]
+    docs = spark.createDataFrame(rows, "nct_id string, doc string")
+    found = text_vectors.text_embeddings(spark, docs, fresh_dir(spark, "text-vectors")).collect()
+    assert sorted(map(str, ((r["nct_id"], r["notes"]) for r in found))) == sorted(map(str, rows))
+    by_text = {}
+    for r in found:
+        assert by_text.setdefault(r["notes"], r["vector"]) == r["vector"]
+    x = np.array([r["vector"] for r in found])
+    assert x.shape == (6, 100) and np.allclose(x.mean(axis=0), 0, atol=1e-9)
+    spread = x.std(axis=0)
+    assert np.all(np.isclose(spread, 1) | (spread == 0)) and spread.any()
