@@ -24,3 +24,8 @@ def _alike(a, b, key=("id",)):
 def test_graph_convolution_needs_no_stored_links(linked):
     nodes, edges, links = linked
     _alike(layers.graph_conv(nodes, links), layers.graph_conv(nodes, edges))
+
+
+def test_neighbour_mean_needs_no_stored_links(linked):
+    nodes, edges, links = linked
+    _alike(layers.neighbor_mean(nodes, links), layers.neighbor_mean(nodes, edges))
