@@ -29,3 +29,8 @@ def test_graph_convolution_needs_no_stored_links(linked):
 def test_neighbour_mean_needs_no_stored_links(linked):
     nodes, edges, links = linked
     _alike(layers.neighbor_mean(nodes, links), layers.neighbor_mean(nodes, edges))
+
+
+def test_normalized_convolution_needs_no_stored_links(linked):
+    nodes, edges, links = linked
+    _alike(layers.gcn_conv(nodes, links), layers.gcn_conv(nodes, edges))
