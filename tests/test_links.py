@@ -34,3 +34,11 @@ def test_neighbour_mean_needs_no_stored_links(linked):
 def test_normalized_convolution_needs_no_stored_links(linked):
     nodes, edges, links = linked
     _alike(layers.gcn_conv(nodes, links), layers.gcn_conv(nodes, edges))
+
+
+def test_attention_needs_no_stored_links(linked):
+    nodes, edges, links = linked
+    # Scores far apart, so that sums of exponentials must be scaled.
+    a = np.linspace(-300, 400, 12).reshape(2, 6)
+    _alike(layers.graph_attention(nodes, links, a, heads=2),
+           layers.graph_attention(nodes, edges, a, heads=2))
