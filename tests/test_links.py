@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from trialgraph.operators import graph, layers, similarity
+from trialgraph.plans import graphs
 
 
 @pytest.fixture(scope="module")
@@ -42,3 +43,14 @@ def test_attention_needs_no_stored_links(linked):
     a = np.linspace(-300, 400, 12).reshape(2, 6)
     _alike(layers.graph_attention(nodes, links, a, heads=2),
            layers.graph_attention(nodes, edges, a, heads=2))
+
+
+@pytest.mark.parametrize("layer", ["GCN", "GraphConv", "GAT"])
+def test_two_layers_need_no_stored_links(linked, layer):
+    nodes, edges, links = linked
+    w = [np.linspace(-1, 1, n).reshape(shape) for n, shape in ((24, (4, 6)), (12, (3, 4)))]
+    params = {f"layer{i + 1}": {"weight": x, "weight_self": x, "weight_neigh": -x,
+                                "attention": np.linspace(-1, 1, 2 * len(x))} for i, x in enumerate(w)}
+    a, b = (graphs.gnn_scores(nodes, e, layer, params, "id").select("id", "logits")
+            for e in (links, edges))
+    _alike(a, b)
