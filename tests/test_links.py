@@ -54,3 +54,10 @@ def test_two_layers_need_no_stored_links(linked, layer):
     a, b = (graphs.gnn_scores(nodes, e, layer, params, "id").select("id", "logits")
             for e in (links, edges))
     _alike(a, b)
+
+
+def test_attention_weights_need_no_stored_links(linked):
+    nodes, edges, links = linked
+    scored = nodes.selectExpr("id", "array(x[0], 300 * x[1]) AS own", "array(-x[2], 300 * x[3]) AS other")
+    _alike(layers.attention_weights(scored, links), layers.attention_weights(scored, edges),
+           ("id", "neighbor_id", "head"))
