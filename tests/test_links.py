@@ -61,3 +61,8 @@ def test_attention_weights_need_no_stored_links(linked):
     scored = nodes.selectExpr("id", "array(x[0], 300 * x[1]) AS own", "array(-x[2], 300 * x[3]) AS other")
     _alike(layers.attention_weights(scored, links), layers.attention_weights(scored, edges),
            ("id", "neighbor_id", "head"))
+
+
+def test_a_row_travels_no_further_in_a_larger_table(linked):
+    nodes, _, _ = linked
+    assert {similarity.Links(nodes, 0.5, "id", "x", total=n).blocks for n in (10_000, 250_000)} == {8}
