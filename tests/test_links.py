@@ -66,3 +66,14 @@ def test_attention_weights_need_no_stored_links(linked):
 def test_a_row_travels_no_further_in_a_larger_table(linked):
     nodes, _, _ = linked
     assert {similarity.Links(nodes, 0.5, "id", "x", total=n).blocks for n in (10_000, 250_000)} == {8}
+
+
+def test_nearest_rows_over_several_tiles(spark):
+    x = np.random.default_rng(5).normal(size=(2500, 3))
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "id long, x array<double>")
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    score = np.abs(x @ x.T) - 2 * np.eye(len(x))
+    want = np.argsort(-score, axis=1)[:, :3]
+    got = similarity.top_k_similar(df, 3, 0.3, "id", "x", block_size=5000).orderBy("vec_id", "rank").collect()
+    assert np.array_equal(np.reshape([r["other_id"] for r in got], (-1, 3)), want)
+    assert similarity.Links(df, 0.3, "id", "x").blocks == 2
