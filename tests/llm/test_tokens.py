@@ -97,3 +97,18 @@ def test_rebuilt_model_equals_sentencepiece(spark):
         [peer.encode(t or "") for t in texts]
     assert library.decode(peer.encode("été  là")) == "été  là"
     assert sentencepiece_codec.encode_texts(documents(spark, []), PIECES).count() == 0
+
+
+def test_every_new_word_is_compared():
+    # Made-up words; the comparison is made to fail for a late one.
+    codec = sentencepiece_codec.Codec(PIECES)
+    library = codec.peer
+
+    class Other:
+        def encode(self, words, num_threads):
+            return [[] if w == "word900" else ids
+                    for w, ids in zip(words, library.encode(words, num_threads=num_threads))]
+
+    codec.peer = Other()
+    with pytest.raises(ValueError, match="word900"):
+        list(codec.encode(pa.array([" ".join(f"word{i}" for i in range(1000))])))

@@ -27,8 +27,6 @@ UNIGRAM, BPE = 1, 2
 SLICE_BYTES = 8 << 20
 #: Distinct words remembered by a worker before it starts anew.
 REMEMBERED = 300_000
-#: Distinct words of every slice that are also encoded by the sentencepiece library.
-COMPARED = 500
 
 
 def parse_model(path: str):
@@ -132,7 +130,7 @@ class Codec:
         tokenize = self.model.tokenize
         fresh = {w: array("I", [t.id for t in tokenize(w.replace(" ", MARK))]).tobytes()
                  for w in new}
-        self.compare([w for w in new[:COMPARED] if w], fresh)
+        self.compare([w for w in new if w], fresh)
         self.known.update(fresh)
         return [fresh[w] if f is None else f for w, f in zip(words, found)]
 
@@ -149,8 +147,10 @@ class Codec:
         for i, j in slices(offsets, SLICE_BYTES):
             part = column.slice(i, j - i)
             if not self.by_word or pc.any(pc.match_substring(part, "\0")).as_py():
-                found = [e.ids for e in self.tokenizer.encode_batch_fast(
-                    part.to_pylist(), add_special_tokens=False)]
+                texts = part.to_pylist()
+                found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+                if found != self.peer.encode(texts, num_threads=1):
+                    raise ValueError("the rebuilt model differs from sentencepiece on a text")
                 yield (np.fromiter(map(len, found), np.int64, len(found)),
                        np.array([x for f in found for x in f], np.uint32))
                 continue
