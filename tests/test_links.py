@@ -77,3 +77,10 @@ def test_nearest_rows_over_several_tiles(spark):
     got = similarity.top_k_similar(df, 3, 0.3, "id", "x", block_size=5000).orderBy("vec_id", "rank").collect()
     assert np.array_equal(np.reshape([r["other_id"] for r in got], (-1, 3)), want)
     assert similarity.Links(df, 0.3, "id", "x").blocks == 2
+
+
+def test_both_directions_find_links_once(linked):
+    nodes, _, _ = linked
+    found = graph.both_directions(similarity.similarity_edges(nodes, 0.5, "id", "x"))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("FlatMapGroupsInArrow") == 1
