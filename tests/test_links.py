@@ -84,3 +84,13 @@ def test_both_directions_find_links_once(linked):
     found = graph.both_directions(similarity.similarity_edges(nodes, 0.5, "id", "x"))
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("FlatMapGroupsInArrow") == 1
+
+
+def test_opposite_rows_over_several_tiles(spark):
+    x = np.random.default_rng(6).normal(size=(2500, 3))
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "id long, x array<double>")
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    want = np.argwhere(np.triu(x @ x.T < -0.999, 1))
+    links = similarity.Links(df, -0.999, "id", "x", "below")
+    got = links.pairs().orderBy("src", "dst").select("src", "dst").collect()
+    assert np.array_equal(np.array(got), want)
