@@ -39,13 +39,14 @@ def test_similarity_does_not_depend_on_blocks(spark):
         assert sorted((r["src"], r["dst"]) for r in got) == want
 
 
-def test_equal_texts_get_equal_vectors(spark):
+def test_equal_texts_get_equal_vectors(spark, tmp_path):
     docs = spark.createDataFrame([(str(i), ["ab", "cd", "ef", "gh"][i % 3:] * 5) for i in range(12)],
                                  "key string, tokens array<string>")
-    model, _ = paragraph.fit(spark, docs, "key", "tokens", paragraph.PVConfig(epochs=2))
+    model = str(tmp_path / "words")
+    paragraph.fit(spark, docs, "key", "tokens", model, paragraph.PVConfig(epochs=2))
     new = spark.createDataFrame([("x", ["ab", "cd"] * 4), ("y", ["ab", "cd"] * 4)],
                                 "key string, tokens array<string>")
-    a, b = paragraph.infer(model, new, "key", "tokens").collect()
+    a, b = paragraph.infer(spark, new, "key", "tokens", model).collect()
     assert a["vector"] == b["vector"]
 
 
