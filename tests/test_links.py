@@ -68,6 +68,15 @@ def test_a_row_travels_no_further_in_a_larger_table(linked):
     assert {similarity.Links(nodes, 0.5, "id", "x", total=n).blocks for n in (10_000, 250_000)} == {8}
 
 
+def test_a_rows_neighbours_are_summed_in_one_place(linked):
+    nodes, _, links = linked
+    assert links.blocks > 1
+    found = links.attended(nodes.selectExpr("id", "x", "x[0] AS own", "x[1] AS other"), "id", "own", "other",
+                           "x", 0.2)
+    assert found.count() == found.select("id").distinct().count() > 0
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_nearest_rows_over_several_tiles(spark):
     x = np.random.default_rng(5).normal(size=(2500, 3))
     df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "id long, x array<double>")
@@ -83,7 +92,7 @@ def test_both_directions_find_links_once(linked):
     nodes, _, _ = linked
     found = graph.both_directions(similarity.similarity_edges(nodes, 0.5, "id", "x"))
     plan = found._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("FlatMapGroupsInArrow") == 1
+    assert plan.count("MapInArrow") == 1
 
 
 def test_opposite_rows_over_several_tiles(spark):
